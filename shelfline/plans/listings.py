@@ -18,6 +18,7 @@ from shelfline.plans.sqlbits import digits, jsplit, jtrim, only
 from shelfline.sinks.files import write_json_lines, write_text_lines
 from shelfline.sources.files import LISTING_CSV_FIELDS, read_header_csv, read_headerless_csv, read_json_lines
 from shelfline.sources.tables import read_table
+from shelfline.workspace import run_folder
 
 KEYS = ["listing_id", "crawled_at"]
 # Tie-break order of the current table after the crawl time.
@@ -115,16 +116,18 @@ def record_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_listings(spark, data_dir).select("listing_id", json_record(L.CLEAN_ATTRIBUTES).alias("record"))
 
 
-def text_rows_export(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def text_rows_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write each clean listing as one comma-terminated line; return the lines read back."""
+    out_path = out_path or run_folder(spark, "text-rows")
     lines = clean_listings(spark, data_dir).select(comma_terminated(L.CLEAN_ATTRIBUTES).alias("line"))
     write_text_lines(lines, "line", out_path)
     return spark.read.text(out_path).withColumnRenamed("value", "line")
 
 
-def json_names_sql(spark: SparkSession, data_dir: str, out_path: str, view: str = "clean_listings") -> DataFrame:
+def json_names_sql(spark: SparkSession, data_dir: str, out_path: str | None = None, view: str = "clean_listings") -> DataFrame:
     """Stage clean listings as JSON lines, read them back inferring the schema, and
     select the names in SQL through a temporary view."""
+    out_path = out_path or run_folder(spark, "clean-json")
     write_json_lines(clean_listings(spark, data_dir).select(*L.CLEAN_ATTRIBUTES), out_path)
     read_json_lines(spark, out_path).createOrReplaceTempView(view)
     return spark.sql(f"SELECT name FROM {view}")
@@ -281,9 +284,9 @@ WHERE p1 IS NOT NULL AND NOT {only("p1", "人")}
 """
 
 RECORD_JSON_SQL = f"""
-SELECT listing_id, json_object(
+SELECT listing_id, json_merge_patch('{{}}', json_object(
   'name', name, 'date', date, 'year', year, 'price', price, 'type', type,
-  'people', people, 'ebook', ebook, 'star', star, 'title', title)::VARCHAR AS record
+  'people', people, 'ebook', ebook, 'star', star, 'title', title))::VARCHAR AS record
 FROM ({CLEAN_LISTINGS_SQL})
 """
 
