@@ -211,8 +211,8 @@ GROUP BY user_id
 """
 
 ERROR_MESSAGES_SQL = f"""
-SELECT "partition", "offset", decode(value) AS value FROM ({DISTINCT_ACTION_MESSAGES_SQL})
-WHERE value IS NOT NULL AND position('error'::BLOB IN value) > 0
+SELECT "partition", "offset", try(decode(value)) AS value FROM ({DISTINCT_ACTION_MESSAGES_SQL})
+WHERE value IS NOT NULL AND regexp_matches(hex(value), '^(..)*6572726F72')
 """
 
 AUDIT_LOG_SQL = f"""
@@ -220,3 +220,15 @@ SELECT "partition", "offset",
   topic || '--' || "partition"::VARCHAR || '--' || "offset"::VARCHAR || '--' || coalesce(decode(value), 'null') AS line
 FROM ({DISTINCT_ACTION_MESSAGES_SQL})
 """
+
+STORED_ACTIONS_SQL = PARSED_ACTIONS_SQL
+
+PUBLISHED_ACTIONS_SQL = f"""
+SELECT NULL::BLOB AS key, json_merge_patch('{{}}', json_object(
+  'uuid', uuid,
+  'header', json_object('produceTime', produce_time, 'sendTime', send_time, 'systemName', system_name,
+    'serverIp', server_ip, 'clientIp', client_ip, 'userId', user_id, 'userType', user_type),
+  'body', json_object('eventType', event_type, 'eventName', event_name, 'num', num, 'resourceName', resource_name)
+))::VARCHAR AS value
+FROM ({EVENTS_SQL})
+"""

@@ -172,3 +172,12 @@ SELECT topic, "partition", "offset", "timestamp" FROM book_feed
 UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM action_feed
 """
 
+
+LISTING_STREAM_TO_TOPIC_SQL = f"""
+SELECT NULL::BLOB AS key, json_merge_patch('{{}}', json_object(
+  'name', name, 'date', date, 'year', year, 'price', price, 'type', type,
+  'people', people, 'ebook', ebook, 'star', star, 'title', title))::VARCHAR AS value
+FROM ({LISTING_STREAM_CLEAN_SQL})
+"""
+
+USERS_APPENDED_TWICE_SQL = "SELECT username, pwd FROM site_users UNION ALL SELECT username, pwd FROM site_users"

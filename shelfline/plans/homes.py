@@ -34,3 +34,5 @@ SELECT district, count(*)::BIGINT AS listings, count(total_price)::BIGINT AS pri
   avg(total_price) AS avg_total_price, max(total_price) AS max_total_price
 FROM ({HOME_CURRENT_SQL}) GROUP BY district
 """
+
+HOME_LISTINGS_SQL = f"SELECT {", ".join(HOME_COLUMNS)} FROM home_listings"
