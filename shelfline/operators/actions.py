@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.keyed import sum_count, sum_count_by_key
 from shelfline.operators.messages import distinct_messages
 
 # Leaves are read as text: a type mismatch in one field must not void the record,
@@ -110,19 +111,12 @@ def amount(c: str = "num") -> Column:
 
 def num_global(ev: DataFrame) -> DataFrame:
     """One row: 64-bit sum and count of amounts; (0, 0) when there are none."""
-    a = amount()
-    return ev.agg(F.coalesce(F.sum(a), F.lit(0)).cast("bigint").alias("total"), F.count(a).alias("events"))
+    return sum_count(ev.select(amount().alias("__a")), "__a", "total", "events")
 
 
 def num_sum_count_by_user(ev: DataFrame) -> DataFrame:
     """(sum, count) of amounts per user_id; partial sums combine map-side."""
-    a = amount()
-    return (
-        ev.select("user_id", a.alias("__a"))
-        .where(F.col("__a").isNotNull())
-        .groupBy("user_id")
-        .agg(F.sum("__a").alias("num_sum"), F.count(F.lit(1)).alias("num_count"))
-    )
+    return sum_count_by_key(ev.select("user_id", amount().alias("__a")), "user_id", "__a", "num_sum", "num_count")
 
 
 def num_value_counts(ev: DataFrame) -> DataFrame:
