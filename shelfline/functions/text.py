@@ -37,8 +37,14 @@ def java_split(c: Column | str, sep: str) -> Column:
     overlap themselves (``/``, ``-``, `` ``, ``(``, ``人``, ``": "``).
     """
     s = _col(c)
-    quoted = "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(s, F.lit("(?:" + quoted + ")+\\z"), F.lit(""))
+    if len(sep) == 1:
+        # One literal character (escaped when special) takes the JVM's split fast
+        # path, and its trailing runs come off with a plain right trim, no regex.
+        quoted = ("\\" + sep) if sep in ".$|()[]{}^?*+\\" else sep
+        stripped = F.rtrim(s, F.lit(sep))
+    else:
+        quoted = "\\Q" + sep + "\\E"
+        stripped = F.regexp_replace(s, F.lit("(?:" + quoted + ")+\\z"), F.lit(""))
     return (
         F.when(s.isNull(), F.lit(None).cast("array<string>"))
         .when((s != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
