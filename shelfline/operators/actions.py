@@ -104,6 +104,12 @@ def events(feed: DataFrame) -> DataFrame:
     return distinct_messages(parse_actions(feed)).where(~F.col("corrupt"))
 
 
+def events_with_repeats(feed: DataFrame) -> DataFrame:
+    """Non-corrupt event rows, exact repeats not removed: for results that only ask
+    whether something occurred, which saves the de-duplicating shuffle."""
+    return parse_actions(feed).where(~F.col("corrupt"))
+
+
 def amount(c: str = "num") -> Column:
     """The amount as a 64-bit integer, or null when the text is not an amount."""
     return F.when(F.regexp_like(F.col(c), F.lit(AMOUNT_PATTERN)), F.col(c).cast("bigint"))

@@ -84,7 +84,8 @@ def user_action_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.inactive_users(_users(spark, data_dir), _events(spark, data_dir))
+    # Whether a name has any event does not depend on repeats: skip the de-duplication.
+    return U.inactive_users(_users(spark, data_dir), A.events_with_repeats(_feed(spark, data_dir)))
 
 
 def orphan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
