@@ -48,6 +48,9 @@ JOBS = [
     (PT.line_tokens, PT.LINE_TOKENS_SQL),
     (PT.lines_containing, PT.LINES_CONTAINING_SQL),
     (PT.export_lines_scan, PT.EXPORT_LINES_SCAN_SQL),
+    (PT.csv_line_parse, PT.CSV_LINE_PARSE_SQL),
+    (PT.csv_reformat_lines, PT.CSV_REFORMAT_LINES_SQL),
+    (PT.export_files_validity, PT.EXPORT_FILES_VALIDITY_SQL),
     (PT.file_mean, PT.FILE_MEAN_SQL),
     (PT.number_file_check, PT.NUMBER_FILE_CHECK_SQL),
     (PT.number_sum_count_global, PT.NUMBER_SUM_COUNT_GLOBAL_SQL),
