@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.actions import unique
+
 # Events of one name are sorted in chunks of this many offsets per partition, so
 # sorting a hot name's events is spread over many tasks before the final concat.
 OFFSET_CHUNK = 1 << 20
@@ -20,7 +22,9 @@ OFFSET_CHUNK = 1 << 20
 def user_action_pairs(users: DataFrame, ev: DataFrame) -> DataFrame:
     """Inner join accounts to events on username = user_id: every matching pair."""
     u = users.select("user_id", "username", "user_type")
-    e = ev.select(F.col("user_id").alias("__name"), "partition", "offset", "event_name").where(F.col("__name").isNotNull())
+    e = unique(ev.where(F.col("user_id").isNotNull()), "user_id", "event_name").select(
+        F.col("user_id").alias("__name"), "partition", "offset", "event_name"
+    )
     return u.join(e, u["username"] == e["__name"], "inner").select(
         "user_id", "username", "user_type", "partition", "offset", "event_name"
     )
@@ -35,7 +39,8 @@ def user_action_cogroup(users: DataFrame, ev: DataFrame) -> DataFrame:
     """
     chunk = F.floor(F.col("offset") / F.lit(OFFSET_CHUNK))
     ev_chunks = (
-        ev.select(F.col("user_id").alias("username"), "partition", "offset", chunk.alias("__c"))
+        unique(ev, "user_id")
+        .select(F.col("user_id").alias("username"), "partition", "offset", chunk.alias("__c"))
         .groupBy("username", "partition", "__c")
         .agg(F.sort_array(F.collect_list(F.struct("partition", "offset"))).alias("__evs"))
         .select("username", F.lit(None).cast("bigint").alias("__acc"), F.struct("partition", "__c", "__evs").alias("__chunk"))
@@ -56,8 +61,9 @@ def user_action_cogroup(users: DataFrame, ev: DataFrame) -> DataFrame:
 def inactive_users(users: DataFrame, ev: DataFrame) -> DataFrame:
     """Accounts whose name matches no event's user_id.
 
-    Events shrink to their distinct names first (a partial aggregate), so the
-    anti join compares accounts with a set that grows with users, not events.
+    Repeats do not matter here, so events are not de-duplicated: they shrink to
+    their distinct names (a partial aggregate), and the anti join compares
+    accounts with a set that grows with users, not events.
     """
     names = ev.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("__name")).agg(F.count(F.lit(1)).alias("__n"))
     u = users.select("user_id", "username", "created_at")
@@ -71,7 +77,7 @@ def orphan_actions(users: DataFrame, ev: DataFrame) -> DataFrame:
     event, through the join; the hot monitoring name costs nothing extra.
     """
     per_name = (
-        ev.where(F.col("user_id").isNotNull())
+        unique(ev.where(F.col("user_id").isNotNull()), "user_id", "timestamp")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("events"), F.min("timestamp").alias("first_time"))
     )

@@ -96,18 +96,19 @@ def parse_actions(feed: DataFrame) -> DataFrame:
 
 
 def events(feed: DataFrame) -> DataFrame:
-    """Non-corrupt distinct messages as event rows.
+    """Non-corrupt event rows, exact repeats of a message still in.
 
-    The payload is parsed before the de-duplicating shuffle, so only the parsed
-    columns a job needs cross the network, not the raw JSON.
+    Each analytic below removes repeats itself with :func:`unique`, over only the
+    columns it needs: the payload is parsed before that shuffle, so only those
+    parsed columns cross the network. Results that only ask whether something
+    happened skip de-duplication altogether.
     """
-    return distinct_messages(parse_actions(feed)).where(~F.col("corrupt"))
+    return parse_actions(feed).where(~F.col("corrupt"))
 
 
-def events_with_repeats(feed: DataFrame) -> DataFrame:
-    """Non-corrupt event rows, exact repeats not removed: for results that only ask
-    whether something occurred, which saves the de-duplicating shuffle."""
-    return parse_actions(feed).where(~F.col("corrupt"))
+def unique(ev: DataFrame, *columns: str) -> DataFrame:
+    """One row per message with the envelope key and ``columns``."""
+    return distinct_messages(ev, list(columns))
 
 
 def amount(c: str = "num") -> Column:
@@ -117,25 +118,26 @@ def amount(c: str = "num") -> Column:
 
 def num_global(ev: DataFrame) -> DataFrame:
     """One row: 64-bit sum and count of amounts; (0, 0) when there are none."""
-    return sum_count(ev.select(amount().alias("__a")), "__a", "total", "events")
+    return sum_count(unique(ev, "num").select(amount().alias("__a")), "__a", "total", "events")
 
 
 def num_sum_count_by_user(ev: DataFrame) -> DataFrame:
     """(sum, count) of amounts per user_id; partial sums combine map-side."""
-    return sum_count_by_key(ev.select("user_id", amount().alias("__a")), "user_id", "__a", "num_sum", "num_count")
+    amounts = unique(ev, "user_id", "num").select("user_id", amount().alias("__a"))
+    return sum_count_by_key(amounts, "user_id", "__a", "num_sum", "num_count")
 
 
 def num_value_counts(ev: DataFrame) -> DataFrame:
-    return ev.groupBy("num").agg(F.count(F.lit(1)).alias("events"))
+    return unique(ev, "num").groupBy("num").agg(F.count(F.lit(1)).alias("events"))
 
 
 def num_above(ev: DataFrame, bound: int = 1) -> DataFrame:
-    a = amount()
-    return ev.select("partition", "offset", "user_id", a.alias("num")).where(F.col("num") > F.lit(bound))
+    kept = ev.where(amount() > F.lit(bound))
+    return unique(kept, "user_id", "num").select("partition", "offset", "user_id", amount().alias("num"))
 
 
 def user_type_event_counts(ev: DataFrame) -> DataFrame:
-    return ev.groupBy("user_type", "event_name").agg(F.count(F.lit(1)).alias("events"))
+    return unique(ev, "user_type", "event_name").groupBy("user_type", "event_name").agg(F.count(F.lit(1)).alias("events"))
 
 
 def event_day(c: str = "produce_time") -> Column:
@@ -146,7 +148,7 @@ def event_day(c: str = "produce_time") -> Column:
 
 def daily_active_users(ev: DataFrame) -> DataFrame:
     return (
-        ev.where(F.col("produce_time").isNotNull())
+        unique(ev.where(F.col("produce_time").isNotNull()), "produce_time", "user_id")
         .groupBy(event_day().alias("day"))
         .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events"))
     )
@@ -155,7 +157,7 @@ def daily_active_users(ev: DataFrame) -> DataFrame:
 def daily_active_users_approx(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct users per day by HyperLogLog++ (relative standard deviation ``rsd``)."""
     return (
-        ev.where(F.col("produce_time").isNotNull())
+        unique(ev.where(F.col("produce_time").isNotNull()), "produce_time", "user_id")
         .groupBy(event_day().alias("day"))
         .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users_estimate"))
     )
@@ -164,8 +166,9 @@ def daily_active_users_approx(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
 def first_per_uuid(ev: DataFrame) -> DataFrame:
     """One row per event uuid: its earliest message (timestamp, partition, offset) and copies."""
     first = F.min(F.struct("timestamp", "partition", "offset", "user_id", "event_name", "produce_time")).alias("__f")
+    cols = ["uuid", "timestamp", "user_id", "event_name", "produce_time"]
     return (
-        ev.where(F.col("uuid").isNotNull())
+        unique(ev.where(F.col("uuid").isNotNull()), *cols)
         .groupBy("uuid")
         .agg(first, F.count(F.lit(1)).alias("copies"))
         .select(

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from shelfline.sources.topics import ENVELOPE_KEY
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); exact repeats collapse."""
-    return feed.dropDuplicates(ENVELOPE_KEY)
+def distinct_messages(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset) with the key and ``columns``.
+
+    Rows that share the key are copies of one message, so a distinct over the key
+    and only the columns a job needs removes repeats exactly. Grouping keys may be
+    strings, so this plans as a hash aggregate, where keeping string payloads
+    through ``dropDuplicates`` would force a sort-based one.
+    """
+    cols = list(ENVELOPE_KEY) + [c for c in (columns if columns is not None else feed.columns) if c not in ENVELOPE_KEY]
+    return feed.select(*cols).distinct()
 
 
 def value_text(c: str = "value") -> Column:
@@ -58,6 +65,12 @@ def containing(feed: DataFrame, needle: str = "error") -> DataFrame:
     return feed.where(text.contains(needle)).select("partition", "offset", text.alias("value"))
 
 
+def distinct_containing(feed: DataFrame, needle: str = "error") -> DataFrame:
+    """:func:`containing` over distinct messages of an archived (repeating) feed."""
+    kept = distinct_messages(feed.where(value_text().contains(needle)), ["value"])
+    return containing(kept, needle)
+
+
 def first_per_value(feed: DataFrame) -> DataFrame:
     """One row per distinct non-empty value: its earliest message and resend count.
 
@@ -103,4 +116,4 @@ def ordered_first(feed: DataFrame, n: int = 2) -> DataFrame:
 
 def envelope_rows(feed: DataFrame) -> DataFrame:
     """Distinct messages as raw envelope rows, key and value as bytes."""
-    return distinct_messages(feed).select("topic", "partition", "offset", "timestamp", "key", "value")
+    return distinct_messages(feed, ["timestamp", "key", "value"])

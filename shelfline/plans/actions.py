@@ -38,7 +38,8 @@ def ordered_first_rows(spark: SparkSession, data_dir: str, n: int = 2) -> DataFr
 
 def parsed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message as a flat row, corrupt ones flagged with null fields."""
-    return M.distinct_messages(A.parse_actions(_feed(spark, data_dir))).select(
+    parsed = A.parse_actions(_feed(spark, data_dir))
+    return M.distinct_messages(parsed, ["timestamp", *A.EVENT_COLUMNS, "corrupt"]).select(
         "partition", "offset", "timestamp", *A.EVENT_COLUMNS, "corrupt"
     )
 
@@ -84,8 +85,7 @@ def user_action_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Whether a name has any event does not depend on repeats: skip the de-duplication.
-    return U.inactive_users(_users(spark, data_dir), A.events_with_repeats(_feed(spark, data_dir)))
+    return U.inactive_users(_users(spark, data_dir), _events(spark, data_dir))
 
 
 def orphan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def orphan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the streaming error filter, over distinct messages."""
-    return M.containing(M.distinct_messages(_feed(spark, data_dir)), "error")
+    return M.distinct_containing(_feed(spark, data_dir), "error")
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the streaming audit log, over distinct messages."""
-    return M.audit_line(M.distinct_messages(_feed(spark, data_dir)))
+    return M.audit_line(M.distinct_messages(_feed(spark, data_dir), ["value"]))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -55,7 +55,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = M.distinct_messages(parse_listing_messages(_feed(spark, data_dir)))
+    msgs = M.distinct_messages(parse_listing_messages(_feed(spark, data_dir)), [*MESSAGE_FIELDS, "corrupt"])
     return msgs.select("partition", "offset", *MESSAGE_FIELDS, "corrupt")
 
 
@@ -63,13 +63,17 @@ def listing_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.first_per_value(_feed(spark, data_dir))
 
 
+def _distinct_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.distinct_messages(_feed(spark, data_dir), ["timestamp", "value"])
+
+
 def listing_messages_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch cleaning of the listing topic; the streaming job must equal it."""
-    return clean_messages(assess_messages(M.distinct_messages(_feed(spark, data_dir))))
+    return clean_messages(assess_messages(_distinct_feed(spark, data_dir)))
 
 
 def listing_messages_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_reject_counts(assess_messages(M.distinct_messages(_feed(spark, data_dir))))
+    return message_reject_counts(assess_messages(_distinct_feed(spark, data_dir)))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str, tables: list[str] = RAW_TABLES) -> DataFrame:
