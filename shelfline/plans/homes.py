@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import homes as H
+from shelfline.plans.listings import crawl_batches
+from shelfline.sinks.tables import read_version, upsert
 from shelfline.sources.tables import read_table
+from shelfline.workspace import run_folder
 
 HOME_COLUMNS = [
     "house_id", "title", "district", "community", "layout", "area", "total_price",
@@ -13,12 +16,23 @@ HOME_COLUMNS = [
 ]
 
 
-def listing_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_current(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Keep a current housing table: upsert the crawls batch by batch keyed by
+    house_id and return the final version."""
+    table = table or run_folder(spark, "current-homes")
+    version = 0
+    for batch in crawl_batches(read_table(spark, data_dir, "home_listings")):
+        version = upsert(spark, table, version, batch, "house_id", ["crawled_at"])
+    return read_version(spark, table, version)
+
+
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current housing rows computed in one merge, without storing a table."""
     return H.current_homes(read_table(spark, data_dir, "home_listings"))
 
 
 def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.district_summary(spark, listing_current(spark, data_dir))
+    return H.district_summary(spark, current(spark, data_dir))
 
 
 _ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in HOME_COLUMNS[1:-1])

@@ -16,6 +16,7 @@ from shelfline.operators import listings as L
 from shelfline.operators.merge import latest_per_key
 from shelfline.plans.sqlbits import digits, jsplit, jtrim, only
 from shelfline.sinks.files import write_json_lines, write_text_lines
+from shelfline.sinks.tables import read_version, upsert
 from shelfline.sources.files import LISTING_CSV_FIELDS, read_header_csv, read_headerless_csv, read_json_lines
 from shelfline.sources.tables import read_table
 from shelfline.workspace import run_folder
@@ -146,8 +147,23 @@ def current_listings(clean: DataFrame) -> DataFrame:
     return latest_per_key(clean, "listing_id", CURRENT_ORDER)
 
 
-def upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_listings(clean_listings(spark, data_dir))
+def crawl_batches(clean: DataFrame) -> list[DataFrame]:
+    """The crawls as two batches, before and from the middle of their time range."""
+    lo, hi = clean.agg(F.min("crawled_at"), F.max("crawled_at")).collect()[0]
+    if lo is None:
+        return [clean]
+    mid = lo + (hi - lo) / 2
+    return [clean.where(F.col("crawled_at") < F.lit(mid)), clean.where(F.col("crawled_at") >= F.lit(mid))]
+
+
+def upsert_current(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Keep a current listings table: upsert the clean crawls batch by batch, keyed by
+    listing_id, and return the final version (equal to one merge of all crawls)."""
+    table = table or run_folder(spark, "current-listings")
+    version = 0
+    for batch in crawl_batches(clean_listings(spark, data_dir)):
+        version = upsert(spark, table, version, batch, "listing_id", CURRENT_ORDER)
+    return read_version(spark, table, version)
 
 
 def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:

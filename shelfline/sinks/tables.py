@@ -1,0 +1,45 @@
+"""Current tables kept as immutable Parquet snapshots, one folder per version.
+
+An upsert reads the current snapshot, merges a batch into it keyed by one
+column (latest row wins, see :mod:`shelfline.operators.merge`) and writes the
+result as the next version; the old version stays readable until the new one is
+complete, so a failed upsert leaves the table as it was. Re-applying a batch
+writes an identical table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfline.operators.merge import merge_latest
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table}/version={version:06d}"
+
+
+def upsert(
+    spark: SparkSession,
+    table: str,
+    version: int,
+    batch: DataFrame,
+    key: str,
+    order: Sequence[str],
+) -> int:
+    """Merge ``batch`` into version ``version`` of ``table`` (0 = empty) and write the next one.
+
+    Returns the new version number. The merge shuffles current rows and batch
+    rows once by key; the write cuts the lineage, so a chain of upserts never
+    recomputes earlier batches.
+    """
+    current = spark.read.parquet(version_path(table, version)) if version > 0 else None
+    merged = merge_latest(current, batch, key, order)
+    new = version + 1
+    merged.write.parquet(version_path(table, new))
+    return new
+
+
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(table, version))
