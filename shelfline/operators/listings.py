@@ -23,7 +23,7 @@ The first reason that applies rejects the record: ``null_info``, ``short_info``
 or that part made only of '人'). Valid records have a null reason.
 
 Everything is one narrow projection: no shuffle, no UDF, so the cleaning
-pipelines with the scan and runs unchanged on a streaming DataFrame.
+runs in the same stage as the scan and unchanged on a streaming DataFrame.
 """
 
 from __future__ import annotations

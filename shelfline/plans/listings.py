@@ -37,7 +37,7 @@ def csv_validity(spark: SparkSession, csv_path: str) -> DataFrame:
     """How many listings in a headerless CSV export are valid, out of how many.
 
     One scan of the file; both counts come from one aggregate, so only one row
-    reaches the driver.
+    reaches Spark's driver.
     """
     return L.validity_counts(L.assess(read_headerless_csv(spark, csv_path)))
 

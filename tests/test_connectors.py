@@ -68,6 +68,7 @@ def test_kafka_options():
 
 
 def test_topic_folder_round_trip(spark, scratch):
+    # Messages made up for the test.
     msgs = spark.createDataFrame([(None, '{"a":1}'), (None, "{}")], "key binary, value string")
     sink = TopicSink(topic="t", folder=scratch + "/topic")
     sink.write(msgs)

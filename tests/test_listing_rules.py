@@ -11,6 +11,7 @@ from shelfline.plans import listings as PL
 from shelfline.sinks.files import write_csv
 from shelfline.sources.files import read_headerless_csv
 
+# Listing records made up for the test: a valid base record and one change per case.
 BASE = {"type": "tag: novel", "info": "A/2001/9", "title": "T", "star": "8.5", "people": "(12人评价)"}
 BASE_OUT = {"name": "A", "date": "2001", "year": "2001", "price": "9", "type": "novel", "people": "12"}
 

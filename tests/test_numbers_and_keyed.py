@@ -8,6 +8,7 @@ from shelfline.operators.keyed import cogroup, sum_count, sum_count_by_key
 
 
 def test_file_mean_cases(spark):
+    # File contents made up for the test.
     files = [
         ("f1", "1 2\r\n3 4\r\n"),
         ("f2", "10"),
@@ -59,6 +60,7 @@ def test_join_and_cogroup_literals(spark):
 
 
 def test_cogroup_keeps_nulls_and_empty_sides(spark):
+    # Pairs made up for the test.
     left = spark.createDataFrame([("a", 1), (None, 2), ("b", None)], "k string, v int")
     right = spark.createDataFrame([("a", "x"), ("c", "y"), (None, "z")], "k string, w string")
     got = {r["k"]: (r["left"], r["right"]) for r in cogroup(left, right, "k", "v", "w").collect()}

@@ -29,6 +29,7 @@ SEPARATORS = ["/", "-", " ", "(", "人", ": "]
 
 
 def test_split_literals(spark):
+    # Strings made up for the test.
     rows = [("a/b/",), ("//",), ("",), ("A/2001/9//",), ("A/2001/9/ ",), (None,), ("/a",), ("a\n/",)]
     df = spark.createDataFrame(rows, "s string")
     got = [r[0] for r in df.select(java_split(F.col("s"), "/")).collect()]
