@@ -181,3 +181,31 @@ def first_per_uuid(ev: DataFrame) -> DataFrame:
             "copies",
         )
     )
+
+
+# Producer clocks that send seconds instead of milliseconds give times below this.
+MILLIS_FLOOR = 100_000_000_000
+LATE_AFTER_MS = 3_600_000
+
+
+def send_lag(ev: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+    """Per partition and UTC day of broker time: events, how many reached the broker
+    more than ``late_after_ms`` after they were produced, how many carry a
+    seconds-based produce time, and the largest lag in milliseconds.
+
+    This sizes event-time watermarks: a watermark shorter than the lag of the late
+    share drops those events.
+    """
+    # Broker time truncated to whole milliseconds, like the producer's clock.
+    lag = F.unix_millis("timestamp") - F.col("produce_time")
+    millis = F.col("produce_time") >= F.lit(MILLIS_FLOOR)
+    return (
+        unique(ev, "timestamp", "produce_time")
+        .groupBy("partition", F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int")).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(millis & (lag > F.lit(late_after_ms))).alias("late"),
+            F.count_if(F.col("produce_time") < F.lit(MILLIS_FLOOR)).alias("seconds_clock"),
+            F.max(F.when(millis, lag)).alias("max_lag_ms"),
+        )
+    )

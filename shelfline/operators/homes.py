@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators.merge import latest_per_key
 
@@ -26,3 +27,19 @@ def district_summary(spark: SparkSession, current: DataFrame, view: str = "home_
     """Per district (null is a group): listings, priced rows, mean and max total price, in SQL."""
     current.createOrReplaceTempView(view)
     return spark.sql(DISTRICT_SUMMARY_SQL_TEMPLATE.format(view=view))
+
+
+# Floor area text such as '89.52平米' (square metres).
+AREA_PATTERN = "^([0-9]+(?:\\.[0-9]+)?)平米\\z"
+
+
+def price_per_area(current: DataFrame) -> DataFrame:
+    """Per district: listings, rows with a parsed positive area and a price, and their
+    mean price per square metre in yuan (total_price is in units of 10,000 yuan)."""
+    area = F.when(F.regexp_like(F.col("area"), F.lit(AREA_PATTERN)), F.regexp_extract("area", AREA_PATTERN, 1).cast("double"))
+    unit = F.when((area > 0) & F.col("total_price").isNotNull(), F.col("total_price") * F.lit(10000.0) / area)
+    return current.groupBy("district").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(unit).alias("measured"),
+        F.avg(unit).alias("avg_price_per_m2"),
+    )

@@ -180,3 +180,32 @@ def validity_counts(assessed: DataFrame) -> DataFrame:
         F.count_if(F.col("reject_reason").isNull()).alias("valid_count"),
         F.count(F.lit(1)).alias("total_count"),
     )
+
+
+# Price text of a clean listing, after stripping white space including U+00A0 and
+# U+3000: each pattern below names its currency; a bare number has none stated.
+_NUMBER = "([0-9]+(?:\\.[0-9]+)?)"
+PRICE_PATTERNS = [
+    ("^" + _NUMBER + "元\\z", "CNY"),
+    ("^CNY " + _NUMBER + "\\z", "CNY"),
+    ("^USD " + _NUMBER + "\\z", "USD"),
+    ("^NT\\$ " + _NUMBER + "\\z", "TWD"),
+    ("^" + _NUMBER + "\\z", None),
+]
+FREE_PRICE = "免费"
+_PRICE_EDGE = "".join(chr(c) for c in range(0x21)) + "\u00a0\u3000"
+
+
+def price_amount(df: DataFrame, keys: list[str], price: str = "price") -> DataFrame:
+    """Currency and amount (DECIMAL(12,2)) of a price text; '免费' (free) is 0 with no
+    currency; text matching no pattern gives null for both."""
+    text = F.btrim(F.col(price), F.lit(_PRICE_EDGE))
+    currency = F.lit(None).cast("string")
+    amount = F.lit(None).cast("decimal(12,2)")
+    for pattern, cur in reversed(PRICE_PATTERNS):
+        hit = F.regexp_like(text, F.lit(pattern))
+        currency = F.when(hit, F.lit(cur).cast("string")).otherwise(currency)
+        amount = F.when(hit, F.regexp_extract(text, pattern, 1).try_cast("decimal(12,2)")).otherwise(amount)
+    free = text == F.lit(FREE_PRICE)
+    amount = F.when(free, F.lit(0).cast("decimal(12,2)")).otherwise(amount)
+    return df.select(*keys, F.col(price).alias("price"), currency.alias("currency"), amount.alias("amount"))

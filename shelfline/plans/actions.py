@@ -102,6 +102,10 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.audit_line(M.distinct_messages(_feed(spark, data_dir), ["value"]))
 
 
+def send_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.send_lag(_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DISTINCT_ACTION_MESSAGES_SQL = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM action_feed'
@@ -233,3 +237,12 @@ SELECT NULL::BLOB AS key, json_merge_patch('{{}}', json_object(
 ))::VARCHAR AS value
 FROM ({EVENTS_SQL})
 """
+
+SEND_LAG_SQL = f"""
+SELECT "partition", (DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 86400000000) AS INTEGER)) AS day,
+  count(*)::BIGINT AS events,
+  count(*) FILTER (WHERE produce_time >= 100000000000 AND epoch_us("timestamp") // 1000 - produce_time > 3600000)::BIGINT AS late,
+  count(*) FILTER (WHERE produce_time < 100000000000)::BIGINT AS seconds_clock,
+  max(CASE WHEN produce_time >= 100000000000 THEN epoch_us("timestamp") // 1000 - produce_time END) AS max_lag_ms
+FROM ({EVENTS_SQL}) GROUP BY 1, 2
+"""

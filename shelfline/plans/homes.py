@@ -35,6 +35,10 @@ def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.district_summary(spark, current(spark, data_dir))
 
 
+def price_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.price_per_area(current(spark, data_dir))
+
+
 _ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in HOME_COLUMNS[1:-1])
 
 HOME_CURRENT_SQL = f"""
@@ -50,3 +54,13 @@ FROM ({HOME_CURRENT_SQL}) GROUP BY district
 """
 
 HOME_LISTINGS_SQL = f"SELECT {", ".join(HOME_COLUMNS)} FROM home_listings"
+
+PRICE_PER_AREA_SQL = f"""
+SELECT district, count(*)::BIGINT AS listings, count(u)::BIGINT AS measured, avg(u) AS avg_price_per_m2
+FROM (
+  SELECT district, CASE WHEN a > 0 AND total_price IS NOT NULL THEN total_price * 10000.0 / a END AS u
+  FROM (SELECT *, CASE WHEN regexp_full_match(area, '([0-9]+(?:\\.[0-9]+)?)平米')
+                       THEN regexp_extract(area, '([0-9]+(?:\\.[0-9]+)?)', 1)::DOUBLE END AS a
+        FROM ({HOME_CURRENT_SQL}))
+) GROUP BY district
+"""

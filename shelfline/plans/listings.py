@@ -236,6 +236,23 @@ def rater_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -
     )
 
 
+def price_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency and amount of every clean listing's price text."""
+    return L.price_amount(clean_listings(spark, data_dir), KEYS)
+
+
+def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and currency, over current listings with a parsed price:
+    listings, mean, smallest and largest amount."""
+    priced = L.price_amount(_current(spark, data_dir), ["type"]).where(F.col("amount").isNotNull())
+    return priced.groupBy("type", "currency").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("amount").cast("double").alias("avg_amount"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _IP = jsplit("info", "/")
@@ -350,3 +367,39 @@ SELECT (row_number() OVER (ORDER BY raters DESC, listing_id))::INTEGER AS rank,
 FROM (SELECT listing_id, title, people::BIGINT AS raters FROM ({CURRENT_LISTINGS_SQL}) WHERE {digits("people")})
 ORDER BY raters DESC, listing_id LIMIT 10
 """
+
+_PRICE_TEXT = "regexp_replace(price, '^[\\x00-\\x20\\x{a0}\\x{3000}]+|[\\x00-\\x20\\x{a0}\\x{3000}]+$', '', 'g')"
+_NUM = "([0-9]+(?:\\.[0-9]+)?)"
+
+
+def _currency_sql(t: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{_NUM}元') OR regexp_full_match({t}, 'CNY {_NUM}') THEN 'CNY' "
+        f"WHEN regexp_full_match({t}, 'USD {_NUM}') THEN 'USD' "
+        f"WHEN regexp_full_match({t}, 'NT\\$ {_NUM}') THEN 'TWD' END"
+    )
+
+
+def _amount_sql(t: str) -> str:
+    known = " OR ".join(
+        f"regexp_full_match({t}, '{pat}')" for pat in (f"{_NUM}元", f"CNY {_NUM}", f"USD {_NUM}", f"NT\\$ {_NUM}", _NUM)
+    )
+    return (
+        f"CASE WHEN {t} = '免费' THEN 0::DECIMAL(12,2) "
+        f"WHEN {known} THEN TRY_CAST(regexp_extract({t}, '{_NUM}', 1) AS DECIMAL(12,2)) END"
+    )
+
+
+PRICE_AMOUNT_SQL = f"""
+SELECT listing_id, crawled_at, price, {_currency_sql("t")} AS currency, {_amount_sql("t")} AS amount
+FROM (SELECT *, {_PRICE_TEXT} AS t FROM ({CLEAN_LISTINGS_SQL}))
+"""
+
+CATEGORY_PRICE_SUMMARY_SQL = f"""
+SELECT type, currency, count(*)::BIGINT AS listings, avg(amount)::DOUBLE AS avg_amount,
+  min(amount) AS min_amount, max(amount) AS max_amount
+FROM (
+  SELECT type, {_currency_sql("t")} AS currency, {_amount_sql("t")} AS amount
+  FROM (SELECT *, {_PRICE_TEXT} AS t FROM ({CURRENT_LISTINGS_SQL}))
+) WHERE amount IS NOT NULL GROUP BY type, currency
+"""

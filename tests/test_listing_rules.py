@@ -126,3 +126,14 @@ def test_reject_summary_laws(spark, sf001):
     total = spark.read.parquet(sf001 + "/book_listings.parquet").count()
     assert sum(summary.values()) == total
     assert summary.get("valid", 0) == PL.clean_listings(spark, sf001).count()
+
+
+def test_price_amounts(spark):
+    # Price texts made up for the test.
+    prices = ["29.00元", "USD 9.14", "NT$ 52", "14.70", "免费", "9.99元\u00a0", "", "abc", "CNY 32.15", "USD 9.14元", None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "listing_id long, price string")
+    got = {r["listing_id"]: (r["currency"], None if r["amount"] is None else str(r["amount"])) for r in L.price_amount(df, ["listing_id"]).collect()}
+    assert got == {
+        0: ("CNY", "29.00"), 1: ("USD", "9.14"), 2: ("TWD", "52.00"), 3: (None, "14.70"), 4: (None, "0.00"),
+        5: ("CNY", "9.99"), 6: (None, None), 7: (None, None), 8: ("CNY", "32.15"), 9: (None, None), 10: (None, None),
+    }

@@ -27,6 +27,10 @@ JOBS = [
     (PL.record_json, PL.RECORD_JSON_SQL),
     (PL.text_rows_export, PL.TEXT_ROWS_EXPORT_SQL),
     (PL.json_names_sql, PL.JSON_NAMES_SQL),
+    (PL.price_amount, PL.PRICE_AMOUNT_SQL),
+    (PL.category_price_summary, PL.CATEGORY_PRICE_SUMMARY_SQL),
+    (PA.send_lag, PA.SEND_LAG_SQL),
+    (PH.price_per_area, PH.PRICE_PER_AREA_SQL),
     (PA.partition_offsets, PA.PARTITION_OFFSETS_SQL),
     (PA.topic_replay, PA.TOPIC_REPLAY_SQL),
     (PA.ordered_first_rows, PA.ORDERED_FIRST_ROWS_SQL),
