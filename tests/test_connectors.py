@@ -47,8 +47,8 @@ def test_jdbc_append_twice_and_absent_keys(spark, sf001, scratch):
     back = spark.read.jdbc(url, "users", properties=DERBY_PROPS)
     assert bag(back) == bag(users.unionAll(users))
     keyed = spark.read.parquet(sf001 + "/book_feed.parquet").select("partition", "offset").distinct()
-    append_absent(keyed, url, "KEYS", DERBY_PROPS, ["partition", "offset"], "offset", table_exists=False)
-    append_absent(keyed, url, "KEYS", DERBY_PROPS, ["partition", "offset"], "offset", table_exists=True)
+    append_absent(keyed, url, "KEYS", DERBY_PROPS, ["partition", "offset"], "partition", "offset", table_exists=False)
+    append_absent(keyed, url, "KEYS", DERBY_PROPS, ["partition", "offset"], "partition", "offset", table_exists=True)
     assert bag(spark.read.jdbc(url, "KEYS", properties=DERBY_PROPS)) == bag(keyed)
 
 
