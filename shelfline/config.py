@@ -27,6 +27,9 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job emits rows on watermark progress alone; expired repeat state is simply
+    # evicted with the next batch that has data, so skip the extra empty batches.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
