@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfline import config
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -25,15 +27,13 @@ def sf01(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    s = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("shelfline-tests")
-        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
     )
+    s = config.apply(builder, shuffle_partitions=8).getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     sc = s.sparkContext
     if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
