@@ -209,3 +209,37 @@ def send_lag(ev: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
             F.max(F.when(millis, lag)).alias("max_lag_ms"),
         )
     )
+
+
+# Field paths of a republished event: (object, field, JSON path), times as numbers.
+PAYLOAD_FIELDS = {
+    "header": ["produceTime", "sendTime", "systemName", "serverIp", "clientIp", "userId", "userType"],
+    "body": ["eventType", "eventName", "num", "resourceName"],
+}
+TIME_FIELDS = {"produceTime", "sendTime"}
+
+
+def republished(msgs: DataFrame) -> DataFrame:
+    """Non-corrupt messages as keyless JSON with the same uuid, header and body values.
+
+    Values keep their JSON types through ``VARIANT`` (a bare number stays a
+    number), times are epoch-millisecond numbers, and fields that are missing or
+    JSON null are left out.
+    """
+    _, corrupt = parse_json_object(F.col("value"), ACTION_SCHEMA)
+    v = F.try_parse_json(F.col("value").cast("string"))
+
+    def get(path: str, typ: str = "variant") -> Column:
+        x = F.try_variant_get(v, path, typ)
+        return F.when(~F.is_variant_null(x), x) if typ == "variant" else x
+
+    payload = F.struct(
+        get("$.uuid").alias("uuid"),
+        *[
+            F.struct(
+                *[get(f"$.{obj}.{f}", "bigint" if f in TIME_FIELDS else "variant").alias(f) for f in fields]
+            ).alias(obj)
+            for obj, fields in PAYLOAD_FIELDS.items()
+        ],
+    )
+    return msgs.where(~corrupt).select(F.lit(None).cast("binary").alias("key"), F.to_json(payload).alias("value"))

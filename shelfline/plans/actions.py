@@ -230,12 +230,21 @@ STORED_ACTIONS_SQL = PARSED_ACTIONS_SQL
 
 PUBLISHED_ACTIONS_SQL = f"""
 SELECT NULL::BLOB AS key, json_merge_patch('{{}}', json_object(
-  'uuid', uuid,
-  'header', json_object('produceTime', produce_time, 'sendTime', send_time, 'systemName', system_name,
-    'serverIp', server_ip, 'clientIp', client_ip, 'userId', user_id, 'userType', user_type),
-  'body', json_object('eventType', event_type, 'eventName', event_name, 'num', num, 'resourceName', resource_name)
+  'uuid', js->'$.uuid',
+  'header', json_object(
+    'produceTime', try_cast(js->>'$.header.produceTime' AS BIGINT), 'sendTime', try_cast(js->>'$.header.sendTime' AS BIGINT),
+    'systemName', js->'$.header.systemName', 'serverIp', js->'$.header.serverIp', 'clientIp', js->'$.header.clientIp',
+    'userId', js->'$.header.userId', 'userType', js->'$.header.userType'),
+  'body', json_object(
+    'eventType', js->'$.body.eventType', 'eventName', js->'$.body.eventName', 'num', js->'$.body.num',
+    'resourceName', js->'$.body.resourceName')
 ))::VARCHAR AS value
-FROM ({EVENTS_SQL})
+FROM (
+  SELECT CASE WHEN ok THEN txt END AS js FROM (
+    SELECT txt, coalesce(try(json_type(txt)) = 'OBJECT', false) AS ok
+    FROM (SELECT try(decode(value)) AS txt FROM ({DISTINCT_ACTION_MESSAGES_SQL}))
+  )
+) WHERE js IS NOT NULL
 """
 
 SEND_LAG_SQL = f"""

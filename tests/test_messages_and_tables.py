@@ -68,3 +68,23 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     assert bag(read_version(spark, scratch + "/t2", w)) == once
     assert {r["id"]: r["v"] for r in read_version(spark, scratch + "/t2", w).collect()} == {1: "new", 2: "x", 3: "y"}
     assert read_version(spark, scratch + "/t2", w).where(F.col("id") == 1).count() == 1
+
+
+def test_republished_events_keep_json_types(spark):
+    import json
+
+    from shelfline.operators.actions import republished
+
+    # Event payloads made up for the test.
+    values = [
+        '{"uuid":"u1","header":{"produceTime":1772332576616,"userId":"a","userType":null},"body":{"num":5,"eventName":"x"}}',
+        '{"uuid":"u2","header":{"produceTime":"17723"},"body":{"num":"1","resourceName":"书.txt"},"extra":1}',
+        "{bad",
+        "[1]",
+    ]
+    f = feed(spark, [(0, i, v, 1) for i, v in enumerate(values)])
+    got = [json.loads(r["value"]) for r in republished(f).orderBy("value").collect()]
+    assert got == [
+        {"uuid": "u1", "header": {"produceTime": 1772332576616, "userId": "a"}, "body": {"num": 5, "eventName": "x"}},
+        {"uuid": "u2", "header": {"produceTime": 17723}, "body": {"num": "1", "resourceName": "书.txt"}},
+    ]
