@@ -149,11 +149,12 @@ def current_listings(clean: DataFrame) -> DataFrame:
 
 def crawl_batches(clean: DataFrame) -> list[DataFrame]:
     """The crawls as two batches, before and from the middle of their time range."""
-    lo, hi = clean.agg(F.min("crawled_at"), F.max("crawled_at")).collect()[0]
+    t = F.unix_micros("crawled_at")
+    lo, hi = clean.agg(F.min(t), F.max(t)).collect()[0]
     if lo is None:
         return [clean]
-    mid = lo + (hi - lo) / 2
-    return [clean.where(F.col("crawled_at") < F.lit(mid)), clean.where(F.col("crawled_at") >= F.lit(mid))]
+    mid = F.lit(lo + (hi - lo) // 2)
+    return [clean.where(t < mid), clean.where(t >= mid)]
 
 
 def upsert_current(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
