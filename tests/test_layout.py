@@ -23,3 +23,15 @@ def test_library_and_tests_stand_alone():
             for name in imported_modules(path):
                 top = name.split(".")[0]
                 assert top not in {"_checks", "__spark_entry__"}, (path, name)
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+
+    from shelfline.__main__ import resolve
+    from shelfline.plans import listings
+
+    assert resolve("listings.reject_summary") is listings.reject_summary
+    for bad in ("nope.x", "listings", "listings._listings", "listings.missing"):
+        with pytest.raises(SystemExit):
+            resolve(bad)
