@@ -13,21 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.actions import unique
+from shelfline.operators.joins import hot_keys, salted_join
 
 # Events of one name are sorted in chunks of this many offsets per partition, so
 # sorting a hot name's events is spread over many tasks before the final concat.
 OFFSET_CHUNK = 1 << 20
 
 
-def user_action_pairs(users: DataFrame, ev: DataFrame) -> DataFrame:
-    """Inner join accounts to events on username = user_id: every matching pair."""
+def user_action_pairs(users: DataFrame, ev: DataFrame, hot_names: list | None = None, salts: int = 32) -> DataFrame:
+    """Inner join accounts to events on username = user_id: every matching pair.
+
+    ``hot_names`` (see :func:`hot_action_names`) are spread over ``salts`` tasks
+    by :func:`shelfline.operators.joins.salted_join`; adaptive execution still
+    splits any skew that remains.
+    """
     u = users.select("user_id", "username", "user_type")
     e = unique(ev.where(F.col("user_id").isNotNull()), "user_id", "event_name").select(
-        F.col("user_id").alias("__name"), "partition", "offset", "event_name"
-    )
-    return u.join(e, u["username"] == e["__name"], "inner").select(
-        "user_id", "username", "user_type", "partition", "offset", "event_name"
+        F.col("user_id").alias("__name"), "topic", "partition", "offset", "event_name"
     )
+    joined = salted_join(e, u, "__name", "username", hot_names or [], ["topic", "partition", "offset"], salts)
+    return joined.select("user_id", "username", "user_type", "partition", "offset", "event_name")
+
+
+def hot_action_names(feed: DataFrame, fraction: float = 0.01, min_share: float = 0.01, seed: int = 17) -> list:
+    """User names sending at least ``min_share`` of the actions, estimated from a
+    ``fraction`` sample of the raw topic (the sample is taken before parsing, so
+    finding them costs a small share of one parse)."""
+    from shelfline.operators.actions import events
+
+    sample = events(feed.sample(fraction=fraction, seed=seed)).select("user_id")
+    return hot_keys(sample, "user_id", min_share)
 
 
 def user_action_cogroup(users: DataFrame, ev: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def dedup_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_action_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.user_action_pairs(_users(spark, data_dir), _events(spark, data_dir))
+    feed = _feed(spark, data_dir)
+    return U.user_action_pairs(_users(spark, data_dir), A.events(feed), U.hot_action_names(feed))
 
 
 def user_action_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:

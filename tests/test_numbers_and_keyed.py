@@ -65,3 +65,23 @@ def test_cogroup_keeps_nulls_and_empty_sides(spark):
     right = spark.createDataFrame([("a", "x"), ("c", "y"), (None, "z")], "k string, w string")
     got = {r["k"]: (r["left"], r["right"]) for r in cogroup(left, right, "k", "v", "w").collect()}
     assert got == {"a": ([1], ["x"]), None: ([2], ["z"]), "b": ([None], []), "c": ([], ["y"])}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from collections import Counter
+
+    from shelfline.operators.joins import hot_keys, salted_join
+
+    # Events and accounts made up for the test: one very hot name held by two
+    # accounts, a hot name with no account, cold names and null names.
+    events = [(i, "hot") for i in range(300)] + [(1000 + i, "gone") for i in range(50)]
+    events += [(2000 + i, f"n{i % 7}") for i in range(40)] + [(3000, None)]
+    accounts = [(1, "hot"), (2, "hot"), (3, "n1"), (4, "n2"), (5, None), (6, "other")]
+    big = spark.createDataFrame(events, "eid long, name string")
+    small = spark.createDataFrame(accounts, "aid long, username string")
+    hot = hot_keys(big, "name", 0.1)
+    assert set(hot) == {"hot", "gone"}
+    plain = big.join(small, big["name"] == small["username"]).select("eid", "aid")
+    salted = salted_join(big, small, "name", "username", hot, ["eid"], salts=8).select("eid", "aid")
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    assert salted.count() == 600 + 12  # 300 hot events x 2 accounts, 6 each for n1 and n2
