@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.jsonvalue import parse_json_object
 from shelfline.operators.keyed import sum_count, sum_count_by_key
 from shelfline.operators.messages import distinct_messages
 
@@ -27,13 +28,6 @@ ACTION_SCHEMA = (
     "body STRUCT<eventType: STRING, eventName: STRING, num: STRING, resourceName: STRING>, "
     "_corrupt_record STRING"
 )
-# Strict JSON: no single quotes, no NaN or Infinity.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
 EVENT_COLUMNS = [
     "uuid",
     "produce_time",
@@ -51,19 +45,6 @@ EVENT_COLUMNS = [
 AMOUNT_PATTERN = "^-?[0-9]{1,18}\\z"
 
 
-def parse_json_object(value: Column, schema: str, options: dict[str, str] = JSON_OPTIONS) -> tuple[Column, Column]:
-    """(parsed struct, corrupt flag) for a binary or string JSON column."""
-    text = value.cast("string")
-    parsed = F.from_json(text, schema, options)
-    corrupt = (
-        value.isNull()
-        | ~F.is_valid_utf8(text)
-        | parsed.isNull()
-        | parsed["_corrupt_record"].isNotNull()
-    )
-    return parsed, F.coalesce(corrupt, F.lit(True))
-
-
 def parse_actions(feed: DataFrame) -> DataFrame:
     """Envelope rows to flat event rows: partition, offset, timestamp, the twelve
     payload fields and ``corrupt`` (all payload fields null when corrupt)."""

@@ -6,50 +6,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import actions as A
-from shelfline.operators import listings as L
 from shelfline.operators import messages as M
+from shelfline.operators.listing_messages import (
+    MESSAGE_FIELDS,
+    assess_messages,
+    clean_messages,
+    message_reject_counts,
+    parse_listing_messages,
+)
 from shelfline.plans.sqlbits import jsplit, jtrim, only
 from shelfline.sources.tables import read_table
 from shelfline.workspace import run_folder
 
-LISTING_MESSAGE_SCHEMA = (
-    "type STRING, info STRING, title STRING, star STRING, people STRING, ebook STRING, _corrupt_record STRING"
-)
-MESSAGE_FIELDS = ["type", "info", "title", "star", "people", "ebook"]
 RAW_TABLES = ["book_listings", "book_feed", "action_feed", "site_users", "listing_lines", "number_files", "home_listings"]
 
 
-def parse_listing_messages(feed: DataFrame) -> DataFrame:
-    """Envelope rows to the six listing fields as text; ``corrupt`` for bad JSON."""
-    parsed, corrupt = A.parse_json_object(F.col("value"), LISTING_MESSAGE_SCHEMA)
-    staged = feed.select("topic", "partition", "offset", "timestamp", parsed.alias("__j"), corrupt.alias("corrupt"))
-    return staged.select(
-        "topic", "partition", "offset", "timestamp",
-        *[F.when(~F.col("corrupt"), F.col("__j." + c)).alias(c) for c in MESSAGE_FIELDS],
-        "corrupt",
-    )
-
-
-def assess_messages(feed: DataFrame) -> DataFrame:
-    """Parsed messages with ``reject_reason`` ('bad_json' first) and the clean attributes."""
-    assessed = L.assess(parse_listing_messages(feed))
-    return assessed.withColumn(
-        "reject_reason", F.when(F.col("corrupt"), F.lit("bad_json")).otherwise(F.col("reject_reason"))
-    )
-
-
-def clean_messages(assessed: DataFrame) -> DataFrame:
-    """Valid messages: partition, offset and the nine attributes (ebook from the message)."""
-    return L.clean_rows(assessed, ["partition", "offset"])
-
-
-def message_reject_counts(assessed: DataFrame) -> DataFrame:
-    return assessed.groupBy(F.coalesce("reject_reason", F.lit("valid")).alias("reject_reason")).agg(
-        F.count(F.lit(1)).alias("messages")
-    )
-
-
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "book_feed")
 
