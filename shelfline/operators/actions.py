@@ -207,7 +207,8 @@ def republished(msgs: DataFrame) -> DataFrame:
     number), times are epoch-millisecond numbers, and fields that are missing or
     JSON null are left out.
     """
-    _, corrupt = parse_json_object(F.col("value"), ACTION_SCHEMA)
+    # Validity needs no fields: the parser still reads the whole text.
+    _, corrupt = parse_json_object(F.col("value"), "_corrupt_record STRING")
     v = F.try_parse_json(F.col("value").cast("string"))
 
     def get(path: str, typ: str = "variant") -> Column:
