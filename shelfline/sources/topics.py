@@ -41,9 +41,21 @@ def kafka_options(
     return opts
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str | list[str], starting_offsets: str = "latest") -> DataFrame:
-    """Streaming read of topics: new messages only unless resuming from a checkpoint."""
-    return spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, starting_offsets)).load()
+def kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: str | list[str],
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming read of topics: new messages only unless resuming from a checkpoint.
+
+    ``max_offsets_per_trigger`` caps a micro-batch, so catching up on a backlog
+    runs as many bounded batches instead of one unbounded one.
+    """
+    extra = {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)} if max_offsets_per_trigger else None
+    opts = kafka_options(bootstrap_servers, topics, starting_offsets, extra=extra)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def kafka_replay(spark: SparkSession, bootstrap_servers: str, topics: str | list[str]) -> DataFrame:

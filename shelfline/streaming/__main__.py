@@ -81,6 +81,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--jdbc-driver")
     p.add_argument("--interval", default="5 seconds")
     p.add_argument("--until-caught-up", action="store_true")
+    p.add_argument("--max-offsets-per-trigger", type=int, default=None, help="cap on messages per micro-batch (Kafka)")
     p.add_argument(
         "--state-partitions",
         type=int,
@@ -94,7 +95,7 @@ def main(argv: list[str] | None = None) -> None:
         if not args.topic:
             raise SystemExit("--topic is required with --bootstrap")
         starting = "earliest" if args.job in FROM_EARLIEST else "latest"
-        source = kafka_stream(spark, args.bootstrap, args.topic, starting)
+        source = kafka_stream(spark, args.bootstrap, args.topic, starting, args.max_offsets_per_trigger)
     else:
         source = envelope_file_stream(spark, args.folder)
     trigger = Trigger(interval=args.interval, available_now=args.until_caught_up)

@@ -60,6 +60,8 @@ def test_kafka_options():
         "startingOffsets": "earliest",
         "endingOffsets": "latest",
     }
+    capped = kafka_options("broker:9092", "a", extra={"maxOffsetsPerTrigger": "1000"})
+    assert capped["maxOffsetsPerTrigger"] == "1000" and capped["startingOffsets"] == "latest"
     sink = TopicSink(topic="out", bootstrap_servers="broker:9092")
     assert sink.options()["kafka.acks"] == "all" == PRODUCER_OPTIONS["kafka.acks"]
     assert sink.options()["topic"] == "out"
