@@ -88,3 +88,21 @@ def test_republished_events_keep_json_types(spark):
         {"uuid": "u1", "header": {"produceTime": 1772332576616, "userId": "a"}, "body": {"num": 5, "eventName": "x"}},
         {"uuid": "u2", "header": {"produceTime": 17723}, "body": {"num": "1", "resourceName": "书.txt"}},
     ]
+
+
+def test_bad_json_messages(spark):
+    from shelfline.operators.listing_messages import assess_messages
+
+    # Message values made up for the test, several deliberately broken.
+    good = '{"type":"tag: novel","info":"A/2001/9","people":"(12人评价)","star":8.90,"ebook":"yes","source":"x"}'
+    values = [None, b"", b"{bad", b"[1]", b"null", b'"text"', b"\xff\xfe{}", good.encode()[:30], good.encode()]
+    rows = [(None, None if v is None else bytearray(v), "t", 0, i, T0, 0) for i, v in enumerate(values)]
+    f = spark.createDataFrame(rows, SCHEMA)
+    got = {r["offset"]: r for r in assess_messages(f).collect()}
+    for i in range(8):
+        assert got[i]["corrupt"] and got[i]["reject_reason"] == "bad_json", values[i]
+        assert got[i]["info"] is None
+    last = got[8]
+    assert not last["corrupt"] and last["reject_reason"] is None
+    assert (last["clean_name"], last["clean_type"], last["clean_people"], last["clean_ebook"]) == ("A", "novel", "12", "yes")
+    assert float(last["clean_star"]) == 8.9
