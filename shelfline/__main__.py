@@ -36,7 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("data_dir")
     p.add_argument("out")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    p.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
+    # Existing output is never replaced: write to a new folder, or append.
+    p.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append"])
     p.add_argument("--shuffle-partitions", type=int, default=None)
     args = p.parse_args(argv)
     fn = resolve(args.job)
