@@ -6,8 +6,9 @@ Times are epoch milliseconds; every other field is kept as text exactly as sent
 (a bare JSON number as its decimal text). A value that is null, empty, not UTF-8,
 malformed or not a JSON object is corrupt.
 
-Events are the non-corrupt messages. ``num`` counts as an amount when it is an
-optional '-' and 1 to 18 ASCII digits, so it always fits a 64-bit integer.
+Events are the non-corrupt messages, each distinct (topic, partition, offset)
+counted once. ``num`` counts as an amount when it is an optional '-' and 1 to
+18 ASCII digits, so it always fits a 64-bit integer.
 """
 
 from __future__ import annotations
