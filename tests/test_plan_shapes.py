@@ -54,3 +54,17 @@ def test_cogroup_is_one_shuffle(spark):
 def test_keyed_aggregates_combine_map_side(spark, sf001):
     p = plan(PA.user_num_sum_count(spark, sf001))
     assert nodes(p, "HashAggregate") >= 2  # partial before the shuffle, final after
+
+
+def test_hot_names_join_on_name_and_salt(spark, sf01):
+    from shelfline.operators import accounts as U
+    from shelfline.operators.actions import events
+
+    feed = spark.read.parquet(sf01 + "/action_feed.parquet")
+    users = spark.read.parquet(sf01 + "/site_users.parquet")
+    hot = U.hot_action_names(feed)
+    assert hot, "the monitoring account sends a tenth of all actions"
+    p = plan(U.user_action_pairs(users, events(feed), hot))
+    assert re.search(r"Left keys \[2\]: \[__name#\d+, __salt#\d+\]", p)
+    assert re.search(r"Right keys \[2\]: \[username#\d+, __salt#\d+\]", p)
+    assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
