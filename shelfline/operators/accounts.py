@@ -48,29 +48,34 @@ def hot_action_names(feed: DataFrame, fraction: float = 0.01, min_share: float =
 def user_action_cogroup(users: DataFrame, ev: DataFrame) -> DataFrame:
     """One row per name on either side: sorted account ids and sorted (partition, offset).
 
-    Both sides become one tagged union grouped once by name (one shuffle for the
-    final grouping, plus one that pre-sorts event chunks). A side with no values
-    yields an empty list; events with a null user_id form the row of the null name.
+    Events are first gathered per (name, topic, partition, offset chunk) into a
+    sorted set: the set drops exact repeats of a message, holds at most one
+    chunk of offsets, and spreads a hot name's sorting over many tasks. Chunks
+    and accounts are then tagged, unioned and grouped once by name; the chunks
+    are disjoint offset ranges, so concatenating them in order keeps the list
+    sorted. A side with no values yields an empty list; events with a null
+    user_id form the row of the null name.
     """
     chunk = F.floor(F.col("offset") / F.lit(OFFSET_CHUNK))
     ev_chunks = (
-        unique(ev, "user_id")
-        .select(F.col("user_id").alias("username"), "partition", "offset", chunk.alias("__c"))
-        .groupBy("username", "partition", "__c")
-        .agg(F.sort_array(F.collect_list(F.struct("partition", "offset"))).alias("__evs"))
-        .select("username", F.lit(None).cast("bigint").alias("__acc"), F.struct("partition", "__c", "__evs").alias("__chunk"))
-    )
-    acc = users.select(
-        "username",
-        F.col("user_id").alias("__acc"),
-        F.lit(None).cast("struct<partition:int,__c:bigint,__evs:array<struct<partition:int,offset:bigint>>>").alias("__chunk"),
+        ev.select(F.col("user_id").alias("username"), "topic", "partition", "offset", chunk.alias("__c"))
+        .groupBy("username", "topic", "partition", "__c")
+        .agg(F.sort_array(F.collect_set(F.struct("partition", "offset"))).alias("__evs"))
+        .select(
+            "username",
+            F.lit(None).cast("bigint").alias("__acc"),
+            F.struct("partition", "__c", "topic", "__evs").alias("__chunk"),
+        )
     )
+    chunk_type = "struct<partition:int,__c:bigint,topic:string,__evs:array<struct<partition:int,offset:bigint>>>"
+    acc = users.select("username", F.col("user_id").alias("__acc"), F.lit(None).cast(chunk_type).alias("__chunk"))
     grouped = acc.unionByName(ev_chunks).groupBy("username").agg(
         F.sort_array(F.collect_list("__acc")).alias("accounts"),
         F.sort_array(F.collect_list("__chunk")).alias("__chunks"),
     )
     events = F.flatten(F.transform(F.col("__chunks"), lambda c: c["__evs"]))
-    return grouped.select("username", "accounts", F.coalesce(events, F.array().cast("array<struct<partition:int,offset:bigint>>")).alias("events"))
+    empty = F.array().cast("array<struct<partition:int,offset:bigint>>")
+    return grouped.select("username", "accounts", F.coalesce(events, empty).alias("events"))
 
 
 def inactive_users(users: DataFrame, ev: DataFrame) -> DataFrame:
