@@ -21,6 +21,7 @@ MODULES = ("listings", "actions", "feeds", "text", "homes", "streams")
 
 
 def resolve(job: str):
+    """The job function named ``<module>.<function>``."""
     module, _, name = job.partition(".")
     if module not in MODULES or not name or name.startswith("_"):
         raise SystemExit(f"unknown job {job!r}; use <module>.<function> with module in {', '.join(MODULES)}")
@@ -31,6 +32,7 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, run the job, write its result."""
     p = argparse.ArgumentParser(prog="python -m shelfline", description=__doc__.split("\n\n")[0])
     p.add_argument("job")
     p.add_argument("data_dir")

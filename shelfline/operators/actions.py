@@ -110,15 +110,18 @@ def num_sum_count_by_user(ev: DataFrame) -> DataFrame:
 
 
 def num_value_counts(ev: DataFrame) -> DataFrame:
+    """Events per amount text."""
     return unique(ev, "num").groupBy("num").agg(F.count(F.lit(1)).alias("events"))
 
 
 def num_above(ev: DataFrame, bound: int = 1) -> DataFrame:
+    """Events whose amount exceeds ``bound``: partition, offset, user_id, amount."""
     kept = ev.where(amount() > F.lit(bound))
     return unique(kept, "user_id", "num").select("partition", "offset", "user_id", amount().alias("num"))
 
 
 def user_type_event_counts(ev: DataFrame) -> DataFrame:
+    """Events per (user_type, event_name)."""
     return unique(ev, "user_type", "event_name").groupBy("user_type", "event_name").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -129,6 +132,7 @@ def event_day(c: str = "produce_time") -> Column:
 
 
 def daily_active_users(ev: DataFrame) -> DataFrame:
+    """Per UTC day of produce time: distinct non-null users and events."""
     return (
         unique(ev.where(F.col("produce_time").isNotNull()), "produce_time", "user_id")
         .groupBy(event_day().alias("day"))

@@ -20,10 +20,12 @@ NUMBER_PATTERN = "^-?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def file_tokens(content: Column) -> Column:
+    """Tokens of a file's text: CRLF as one space, split on single spaces."""
     return java_split(F.replace(content, F.lit("\r\n"), F.lit(" ")), " ")
 
 
 def is_number(tok: Column) -> Column:
+    """True for a token that is a number once trimmed."""
     return F.regexp_like(java_trim(tok), F.lit(NUMBER_PATTERN))
 
 

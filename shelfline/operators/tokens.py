@@ -13,6 +13,7 @@ from shelfline.functions.text import java_split
 
 
 def tokens(c: Column | str) -> Column:
+    """The tokens of a text column (array)."""
     return java_split(c, " ")
 
 

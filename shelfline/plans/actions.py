@@ -23,6 +23,7 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, offset range and broker-time range."""
     return M.partition_offsets(_feed(spark, data_dir))
 
 
@@ -32,6 +33,7 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_first_rows(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The first n distinct messages of the action topic by (partition, offset)."""
     return M.ordered_first(_feed(spark, data_dir), n)
 
 
@@ -44,51 +46,63 @@ def parsed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def num_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global 64-bit sum and count of the action amounts."""
     return A.num_global(_events(spark, data_dir))
 
 
 def user_num_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user_id: 64-bit sum and count of the action amounts."""
     return A.num_sum_count_by_user(_events(spark, data_dir))
 
 
 def num_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per amount text, exactly as sent."""
     return A.num_value_counts(_events(spark, data_dir))
 
 
 def actions_num_above(spark: SparkSession, data_dir: str, bound: int = 1) -> DataFrame:
+    """Events whose amount exceeds ``bound``."""
     return A.num_above(_events(spark, data_dir), bound)
 
 
 def user_type_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per (user type, event name) as sent by the clients."""
     return A.user_type_event_counts(_events(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of produce time: distinct users and events."""
     return A.daily_active_users(_events(spark, data_dir))
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of produce time: events and an estimate of distinct users (1 % RSD)."""
     return A.daily_active_users_approx(_events(spark, data_dir))
 
 
 def dedup_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event uuid: its earliest message and how many copies it has."""
     return A.first_per_uuid(_events(spark, data_dir))
 
 
 def user_action_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (account, event) pair matching on user name, hot names salted."""
     feed = _feed(spark, data_dir)
     return U.user_action_pairs(_users(spark, data_dir), A.events(feed), U.hot_action_names(feed))
 
 
 def user_action_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user name: sorted account ids and sorted event (partition, offset) pairs."""
     return U.user_action_cogroup(_users(spark, data_dir), _events(spark, data_dir))
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose name has no event at all."""
     return U.inactive_users(_users(spark, data_dir), _events(spark, data_dir))
 
 
 def orphan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user_id that matches no account: events and the first broker time."""
     return U.orphan_actions(_users(spark, data_dir), _events(spark, data_dir))
 
 
@@ -103,6 +117,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def send_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition and UTC day: events, late arrivals, seconds-clock producers, largest lag."""
     return A.send_lag(_events(spark, data_dir))
 
 

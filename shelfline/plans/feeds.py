@@ -26,11 +26,13 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct listing message as its six fields, with a corrupt flag."""
     msgs = M.distinct_messages(parse_listing_messages(_feed(spark, data_dir)), [*MESSAGE_FIELDS, "corrupt"])
     return msgs.select("partition", "offset", *MESSAGE_FIELDS, "corrupt")
 
 
 def listing_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct non-empty message value: its earliest message and resends."""
     return M.first_per_value(_feed(spark, data_dir))
 
 
@@ -44,6 +46,7 @@ def listing_messages_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_messages_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per reject reason ('bad_json' and 'valid' included)."""
     return message_reject_counts(assess_messages(_distinct_feed(spark, data_dir)))
 
 
@@ -75,6 +78,7 @@ def union_report(first: DataFrame, second: DataFrame, listing_path: str) -> tupl
 
 
 def feed_union_all(spark: SparkSession, data_dir: str, listing_path: str | None = None) -> DataFrame:
+    """Both topics' envelopes concatenated, repeats kept, reused for count, head and listing."""
     listing_path = listing_path or run_folder(spark, "feed-union")
     listing, _, _ = union_report(_feed(spark, data_dir), read_table(spark, data_dir, "action_feed"), listing_path)
     return listing

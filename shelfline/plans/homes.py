@@ -32,10 +32,12 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district over current housing rows: listings and price statistics, in SQL."""
     return H.district_summary(spark, current(spark, data_dir))
 
 
 def price_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district over current housing rows: mean price per square metre."""
     return H.price_per_area(current(spark, data_dir))
 
 

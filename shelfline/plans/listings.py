@@ -48,22 +48,27 @@ def reject_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def info_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, date and price of crawls whose info has at least three parts."""
     return L.info_split(_listings(spark, data_dir), KEYS)
 
 
 def year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and year text of crawls with a usable date."""
     return L.year_of(_listings(spark, data_dir), KEYS)
 
 
 def category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category of crawls whose type has a part after ': '."""
     return L.category_of(_listings(spark, data_dir), KEYS)
 
 
 def rater_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rater-count text of crawls whose people field has one."""
     return L.rater_count_of(_listings(spark, data_dir), KEYS)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawls per reject reason, 'valid' for clean ones."""
     return L.reject_summary(L.assess(_listings(spark, data_dir)))
 
 
@@ -98,10 +103,12 @@ def clean_csv_to_tables(spark: SparkSession, csv_path: str, out_path: str, schem
 
 
 def read_cleaned(spark: SparkSession, clean_path: str, keys: list[str]) -> DataFrame:
+    """The cleaned table written by :func:`clean_csv_to_tables`."""
     return spark.read.parquet(clean_path).select(*keys, *L.CLEAN_ATTRIBUTES)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str, keys: list[str]) -> DataFrame:
+    """The quarantine table written by :func:`clean_csv_to_tables`."""
     df = spark.read.parquet(quarantine_path)
     return df.select(*keys, *[F.col("raw_" + c).alias(c) for c in LISTING_CSV_FIELDS], "reject_reason")
 
@@ -190,6 +197,7 @@ def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year text: clean rows and distinct listings."""
     return (
         clean_listings(spark, data_dir)
         .groupBy("year")
@@ -202,6 +210,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category over current listings: count, rated count, mean star, total raters."""
     cur = _current(spark, data_dir)
     rated = decimal_numeral("star")
     raters = F.when(ascii_digits("people"), F.col("people").try_cast("bigint"))

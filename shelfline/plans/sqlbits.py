@@ -22,8 +22,10 @@ def jtrim(expr: str) -> str:
 
 
 def only(expr: str, ch: str) -> str:
+    """True when the text is non-empty and made only of ``ch``."""
     return f"({expr} <> '' AND replace({expr}, '{ch}', '') = '')"
 
 
 def digits(expr: str) -> str:
+    """True when the text is one or more ASCII digits."""
     return f"regexp_full_match({expr}, '[0-9]+')"

@@ -17,6 +17,7 @@ from shelfline.operators.merge import merge_latest
 
 
 def version_path(table: str, version: int) -> str:
+    """Folder of one version of a snapshot table."""
     return f"{table}/version={version:06d}"
 
 
@@ -42,4 +43,5 @@ def upsert(
 
 
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """One version of a snapshot table."""
     return spark.read.parquet(version_path(table, version))

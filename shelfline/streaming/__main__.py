@@ -29,6 +29,7 @@ FROM_EARLIEST = {"action-store"}
 
 
 def start(job: str, source: DataFrame, args: argparse.Namespace, trigger: Trigger):
+    """Start the named streaming job on ``source``."""
     if job == "listing-clean":
         return SL.start_clean(source, args.sink, args.checkpoint, trigger)
     if job == "listing-reject-counts":
@@ -65,6 +66,7 @@ JOBS = [
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments and start the job."""
     p = argparse.ArgumentParser(prog="python -m shelfline.streaming", description=__doc__.split("\n\n")[0])
     p.add_argument("job", choices=JOBS)
     src = p.add_mutually_exclusive_group(required=True)
