@@ -100,3 +100,20 @@ def test_whole_files_and_exact_lines(spark, scratch):
     write_text_files_by(lines, "file_name", "line_no", "line", scratch + "/lines")
     back = read_file_lines(spark, scratch + "/lines", "value STRING, file_name STRING")
     assert bag(back.select("file_name", "line_no", "line")) == bag(lines)
+
+
+def test_text_lines_and_json_lines(spark, scratch):
+    from shelfline.sinks.files import write_json_lines
+    from shelfline.sources.files import read_json_lines, read_text_lines
+
+    # Lines and records made up for the test.
+    os.makedirs(scratch + "/txt", exist_ok=True)
+    with open(scratch + "/txt/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("one\ntwo\n\nfour")
+    got = sorted((r["file_path"].rsplit("/", 1)[1], r["value"]) for r in read_text_lines(spark, scratch + "/txt").collect())
+    assert got == [("a.txt", ""), ("a.txt", "four"), ("a.txt", "one"), ("a.txt", "two")]
+    rows = spark.createDataFrame([("Ann ", None), ("宋", "x")], "name string, other string")
+    write_json_lines(rows, scratch + "/json")
+    back = read_json_lines(spark, scratch + "/json")
+    assert set(back.columns) == {"name", "other"}
+    assert bag(back.select("name", "other")) == bag(rows)
