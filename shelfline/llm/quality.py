@@ -148,7 +148,7 @@ def learn_rules(
     bins: int = 32,
     max_rules: int = 8,
     max_conditions: int = 3,
-    min_precision: float = 0.95,
+    min_precision: float = 0.98,
     min_covered: int = 8,
 ) -> list[Rule]:
     """Learn rejecting rules from rows with the counts, ``bad`` (boolean) and ``unseen`` (boolean).
