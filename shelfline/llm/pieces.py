@@ -19,12 +19,14 @@ pieces; ties go to the longer last piece; repeated rows are encoded alike.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,15 @@ from shelfline.sources.tables import read_table
 MARKER = "▁"
 _PART = re.compile(" *[^ ]+| +$")
 #: Texts are encoded in groups of about this many characters, which bounds a task's memory.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 
 @dataclasses.dataclass(frozen=True)
 class Vocabulary:
     """Pieces as bytes, their log scores, and the id of the piece for byte 0."""
 
-    pieces: list[bytes]
-    scores: np.ndarray
+    pieces: tuple[bytes, ...]
+    scores: tuple[float, ...]
     first_byte: int
 
 
@@ -69,7 +71,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     pieces = [model.id_to_piece(i).replace(MARKER, " ").encode() if in_use[i] else b"" for i in range(n)]
     for b in range(256):
         pieces[first_byte + b] = bytes([b])
-    return Vocabulary(pieces, scores.astype(np.float64), first_byte)
+    return Vocabulary(tuple(pieces), tuple(scores.tolist()), first_byte)
 
 
 class DoubleArray:
@@ -116,20 +118,21 @@ class Encoder:
             if p and not 0 <= i - vocabulary.first_byte < 256
         }
         self.trie = DoubleArray(keys)
-        self.scores = vocabulary.scores
+        self.scores = np.array(vocabulary.scores)
         self.first_byte = vocabulary.first_byte
-        self.unknown = float(vocabulary.scores[list(keys.values())].min()) - 10.0
+        self.unknown = float(self.scores[list(keys.values())].min()) - 10.0
         self.widths = np.array([len(p) for p in vocabulary.pieces], np.int64)
 
     def segment(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of the strings ``data[bounds[i]:bounds[i + 1]]``: all ids joined, and their number per string."""
+        bounds = bounds.astype(np.int32)
         lengths = np.diff(bounds)
-        string = np.repeat(np.arange(len(lengths)), lengths)
-        cell = np.arange(len(data)) + string  # a string of n bytes has n + 1 cells, one per cut
+        string = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        cell = np.arange(len(data), dtype=np.int32) + string  # a string of n bytes has n + 1 cells, one per cut
         spelled = self.first_byte + data.astype(np.int32)
 
-        lead = np.flatnonzero((data & 0xC0) != 0x80)
-        width = 1 + (data[lead] >= 0xC0) + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        lead = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+        width = np.searchsorted(np.array([0xC0, 0xE0, 0xF0], np.uint8), data[lead], side="right").astype(np.int32) + 1
         edges = [(lead, width, spelled[lead + width - 1], np.full(len(lead), self.unknown))]
         at, state, depth, trie = lead, np.zeros(len(lead), np.int32), 0, self.trie
         left = bounds[1:][string[lead]] - lead
@@ -138,9 +141,10 @@ class Encoder:
             alive = trie.check[step] == state
             depth += 1
             piece = trie.value[step]
-            found = alive & (piece >= 0)
-            edges.append((at[found], np.full(int(found.sum()), depth), piece[found], self.scores[piece[found]]))
-            alive &= left > depth
+            found = np.flatnonzero(alive & (piece >= 0))
+            piece = piece[found]
+            edges.append((at[found], np.full(len(found), depth, np.int32), piece, self.scores[piece]))
+            alive = np.flatnonzero(alive & (left > depth))
             at, left, state = at[alive], left[alive], step[alive]
         start, width, piece, score = (np.concatenate(x) for x in zip(*edges, strict=True))
 
@@ -209,31 +213,33 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _groups(texts: list) -> Iterator[tuple[int, int]]:
-    begin, chars = 0, 0
-    for i, text in enumerate(texts):
-        chars += len(text or "")
-        if chars >= GROUP_CHARS:
-            yield begin, i + 1
-            begin, chars = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
+def _groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of about ``GROUP_CHARS``; a longer text stands alone."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), len(texts)]
+    for begin, end in zip(cuts, cuts[1:], strict=False):
+        yield texts.slice(begin, end - begin)
+
+
+@functools.lru_cache(maxsize=2)
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder per worker process and vocabulary."""
+    return Encoder(vocabulary)
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of a text's pieces."""
-    made: list[Encoder] = []
 
     @F.arrow_udf("array<int>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = made[0] if made else Encoder(vocabulary)
+        encoder = _encoder(vocabulary)
         for batch in batches:
             out = [pa.array([], pa.list_(pa.int32()))]
-            for begin, end in _groups(texts := batch.to_pylist()):
-                ids, number = encoder.encode([t or "" for t in texts[begin:end]])
+            for group in _groups(batch):
+                texts = group.to_pylist()
+                ids, number = encoder.encode([t or "" for t in texts])
                 offsets = pa.array(np.concatenate(([0], np.cumsum(number))).astype(np.int32))
-                missing = pa.array([t is None for t in texts[begin:end]])
-                out.append(pa.ListArray.from_arrays(offsets, pa.array(ids), mask=missing))
+                out.append(pa.ListArray.from_arrays(offsets, pa.array(ids), mask=group.is_null()))
             yield pa.concat_arrays(out)
 
     return pieces(text)
