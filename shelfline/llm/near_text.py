@@ -8,7 +8,7 @@ that agree in a band are candidates, and a candidate pair is linked when its exa
 weighted Jaccard similarity reaches the threshold. Linked texts form a class.
 
 Equal texts are one text from the start, however many copies there are. Inside a band's
-bucket every text is first compared with the bucket's smallest; then only texts that are
+bucket every text is first compared with its most typical text; then only texts that are
 not yet in one class are compared with each other. A large group of copies so costs about
 one comparison each, and no link between classes is missed.
 
@@ -208,6 +208,10 @@ def _elements_of(texts: DataFrame) -> DataFrame:
     return texts.select("id", "words").mapInArrow(pack, "id long, elements binary")
 
 
+def _pairs(rows: DataFrame, one: str, two: str) -> DataFrame:
+    return rows.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
+
+
 def near_classes(
     documents: DataFrame,
     text: str = "text",
@@ -226,18 +230,24 @@ def near_classes(
     worded = sketches.where("copy IS NOT NULL")
     distinct = worded.groupBy("copy").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
     buckets = distinct.select("id", F.explode("bands").alias("band"))
-    least = buckets.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    shared = staged(buckets.join(least.drop("n"), "band"), "near-text-buckets")
-    wanted = shared.select("id").distinct()
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = staged(buckets.join(sizes, "band"), "near-text-buckets")
+    # The text whose buckets are fullest is the most typical of its group: most likely
+    # the one that the others were copied from. It leads every bucket it is in.
+    typical = shared.groupBy("id").agg(F.sum("n").alias("typical"))
+    leaders = shared.join(typical, "id").groupBy("band").agg(F.min(F.struct(-F.col("typical"), "id")).getField("id").alias("leader"))
+    led = shared.select("band", "id").join(leaders, "band").where(F.col("leader") != F.col("id"))
+    tested = staged(_pairs(led, "leader", "id"), "near-text-pairs")
+    wanted = typical.select("id").hint("merge")
     vectors = staged(_elements_of(texts).join(wanted, "id", "left_semi"), "near-text-elements")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        left = vectors.select(F.col("id").alias("a"), F.col("elements").alias("x"))
-        right = vectors.select(F.col("id").alias("b"), F.col("elements").alias("y"))
+        left = vectors.select(F.col("id").alias("a"), F.col("elements").alias("x")).hint("merge")
+        right = vectors.select(F.col("id").alias("b"), F.col("elements").alias("y")).hint("merge")
         alike = similarity(F.col("x"), F.col("y"), weights) >= threshold
         return staged(pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), "near-text-links")
 
-    first = linked(shared.select(F.col("least").alias("a"), F.col("id").alias("b")).where("a < b").distinct())
+    first = linked(tested)
     classes = staged(components(first), "near-text-classes")
     placed = staged(
         shared.join(classes, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")),
@@ -246,10 +256,9 @@ def near_classes(
     # Buckets whose texts are all in one class by now are done.
     open_ = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     rest = placed.join(open_.select("band"), "band", "left_semi")
-    other = rest.select("band", F.col("id").alias("b"), F.col("class").alias("other"))
-    pairs = rest.join(other, "band").where((F.col("id") < F.col("b")) & (F.col("class") != F.col("other")))
-    tested = shared.select(F.col("least").alias("a"), F.col("id").alias("b"))
-    second = linked(pairs.select(F.col("id").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti"))
+    other = rest.select("band", F.col("id").alias("other"), F.col("class").alias("other_class"))
+    apart = rest.join(other, "band").where((F.col("id") < F.col("other")) & (F.col("class") != F.col("other_class")))
+    second = linked(_pairs(apart, "id", "other").join(tested, ["a", "b"], "left_anti"))
     classes = components(first.union(second)).withColumnRenamed("component", "class_id")
 
     copies = distinct.select("copy", "id").join(classes, "id", "left")
