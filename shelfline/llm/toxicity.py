@@ -33,7 +33,7 @@ from shelfline.sources.tables import read_table
 SPAN = 5
 #: Weight of a subsequence for every character it stretches over.
 DECAY = 0.75
-CODE_BITS = 18
+CODE_BITS = 16
 _STEPS = [(a, b) for b in range(2, SPAN + 1) for a in range(1, b)]
 #: Letters set apart by single spaces read as one word too.
 _SPACED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
@@ -103,13 +103,14 @@ def summarise(value: np.ndarray, sizes: np.ndarray, harmless: float) -> np.ndarr
 
 
 def _landmark_features(words: pa.Array) -> np.ndarray:
-    """Normalised subsequence features of the landmarks, a row each."""
-    out = np.zeros((len(words), 1 << CODE_BITS), np.float32)
+    """Normalised subsequence features of the landmarks, a column each."""
+    out = np.zeros((1 << CODE_BITS, len(words)), np.float32)
     subsequences = Subsequences(words)
     word = np.repeat(np.arange(len(words)), subsequences.sizes)
     for at, code, w in subsequences:
-        np.add.at(out, (word[at], code), w)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
+        np.add.at(out, (code, word[at]), w)
+    out /= np.maximum(np.linalg.norm(out, axis=0), 1e-6)
+    return out
 
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -149,16 +150,16 @@ def _with_insertions(words: list[str], signs: str = "-.*_x") -> list[str]:
 def train(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int = 4, support: int = 3) -> Model:
     """Fit the machine to labelled texts. ``toxic`` is boolean.
 
-    Every third text only calibrates. A word can make a text toxic only if ``support``
+    Every third text of each class only calibrates. A word can make a text toxic only if ``support``
     toxic texts have it and toxic texts have it five times as often as clean ones.
     """
-    calibrating = np.arange(len(toxic)) % 3 == 0
+    calibrating = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 3 == 0
     if len({*toxic[calibrating]}) < 2 or len({*toxic[~calibrating]}) < 2:
         return Model(np.zeros(1 << CODE_BITS), 0.0, np.array([0.0, 0.0, -30.0]))
     held, held_toxic = [texts[i] for i in np.flatnonzero(calibrating)], toxic[calibrating]
-    per_text, toxic = [words_of(texts[i]) for i in np.flatnonzero(~calibrating)], toxic[~calibrating]
+    per_text, toxic = [pa.array(words_of(texts[i]), pa.string()) for i in np.flatnonzero(~calibrating)], toxic[~calibrating]
     sizes = np.array([len(w) for w in per_text])
-    coded = pa.array([w for ws in per_text for w in ws]).dictionary_encode()
+    coded = pa.concat_arrays(per_text).dictionary_encode()
     words, code = coded.dictionary, coded.indices.to_numpy()
     text = np.repeat(np.arange(len(toxic)), sizes)
     bad = np.bincount(code, toxic[text], len(words))
@@ -169,10 +170,9 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int
     common = np.argsort(-good, kind="stable")[: landmarks // 4]
     chosen = np.unique(np.concatenate((typical, common)))
     z = _landmark_features(words.take(pa.array(chosen)))
-    values, vectors = np.linalg.eigh(z @ z.T)
+    values, vectors = np.linalg.eigh(z.T @ z)
     kept = values > 1e-3
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    subsequences = Subsequences(words)
     value, suspects = odds * np.sqrt(bad), np.empty(0, np.int64)
     place = np.arange(len(code)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     weights = np.zeros(1 << CODE_BITS)
@@ -188,19 +188,17 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int
         examples = pa.concat_arrays([words.take(pa.array(np.concatenate((witness, suspects)))), pa.array(stretched)])
         y = np.repeat([1.0, -1.0, 1.0], [len(witness), len(suspects), len(witness)])
         cost = np.concatenate((times, np.maximum(good[suspects], 1.0), times))
-        w = _fit_svm(_kernel(examples, z) @ whiten, y, cost)
-        weights = z.T @ (whiten @ w[:-1])
-        value = subsequences.totals(weights)
+        w = _fit_svm(word_values(examples, z, 1000) @ whiten, y, cost)
+        weights = z @ (whiten @ w[:-1])
+        value = word_values(words, weights)
     harmless = float(np.median(value))
     seen = summaries(held, Model(weights, harmless, np.zeros(3)))
     return Model(weights, harmless, _fit_line(seen, held_toxic.astype(float)))
 
 
-def _kernel(words: pa.Array, z: np.ndarray) -> np.ndarray:
-    """Kernel values of words (rows) with the landmarks (columns)."""
-    columns = np.ascontiguousarray(z.T)
-    parts = [Subsequences(words.slice(i, 1000)).totals(columns) for i in range(0, len(words), 1000)]
-    return np.concatenate(parts)
+def word_values(words: pa.Array, weight: np.ndarray, at_once: int = 50_000) -> np.ndarray:
+    """``Subsequences.totals`` of any number of words, in bounded memory."""
+    return np.concatenate([Subsequences(words.slice(i, at_once)).totals(weight) for i in range(0, len(words), at_once)])
 
 
 def scores(text: Column | str, model: Model) -> Column:
@@ -227,7 +225,7 @@ def summaries(texts: list[str | None], model: Model) -> np.ndarray:
     if not sizes.sum():
         return summarise(np.empty(0), sizes, model.harmless)
     coded = pa.array([w for ws in per_text for w in ws]).dictionary_encode()
-    value = Subsequences(coded.dictionary).totals(model.weights)
+    value = word_values(coded.dictionary, model.weights)
     return summarise(value[coded.indices.to_numpy()], sizes, model.harmless)
 
 
@@ -236,8 +234,8 @@ def learn(
     labels: DataFrame,
     text: str = "text",
     key: str = "doc_id",
-    max_toxic: int = 2_000,
-    max_clean: int = 4_000,
+    max_toxic: int = 1_000,
+    max_clean: int = 2_000,
 ) -> Model:
     """Train on labelled documents: per class, those whose ids hash lowest, up to the given numbers.
 
