@@ -13,7 +13,7 @@ counted once. ``num`` counts as an amount when it is an optional '-' and 1 to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.jsonvalue import parse_json_object
@@ -197,6 +197,27 @@ def send_lag(ev: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     )
 
 
+def sessions(ev: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Per user: runs of events no more than ``gap_ms`` apart, with their time range and number.
+
+    Events of one user inside one stretch of ``gap_ms`` always share a session, so they
+    are summed up per stretch first; only these sums are put in order per user, and a
+    user who sends a large share of all events costs a few rows per hour.
+    """
+    timed = unique(ev, "user_id", "produce_time").where("user_id IS NOT NULL AND produce_time IS NOT NULL")
+    stretches = timed.groupBy("user_id", F.floor(F.col("produce_time") / gap_ms).alias("stretch")).agg(
+        F.min("produce_time").alias("first"), F.max("produce_time").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_ms, F.lit(True))
+    numbered = stretches.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_order))
+    return (
+        numbered.groupBy("user_id", "session")
+        .agg(F.min("first").alias("start_time"), F.max("last").alias("end_time"), F.sum("n").alias("events"))
+        .select("user_id", "start_time", "end_time", (F.col("end_time") - F.col("start_time")).alias("length_ms"), "events")
+    )
+
+
 # Field paths of a republished event: (object, field, JSON path), times as numbers.
 PAYLOAD_FIELDS = {
     "header": ["produceTime", "sendTime", "systemName", "serverIp", "clientIp", "userId", "userType"],

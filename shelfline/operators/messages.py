@@ -90,28 +90,12 @@ def first_per_value(feed: DataFrame) -> DataFrame:
 
 
 def ordered_first(feed: DataFrame, n: int = 2) -> DataFrame:
-    """The first n distinct messages by (partition, offset), without shuffling the feed.
+    """The first n distinct messages by (partition, offset).
 
-    A top-k over the raw rows (repeats included) runs as one bounded sort per task
-    and a single merge. If its m rows hold at least n distinct keys, the n-th of
-    them bounds the answer; otherwise m doubles (only when repeats crowd the top,
-    or when the feed has fewer than n messages). The bound becomes a filter the
-    scan can use, and only the rows below it are de-duplicated.
+    Repeats collapse per task before the exchange; the order is a top-k per task.
     """
-    keys = feed.select("partition", "offset")
-    m = max(2 * n, 16)
-    while True:
-        top = keys.orderBy("partition", "offset").limit(m).collect()
-        distinct = sorted({(r[0], r[1]) for r in top})
-        if len(distinct) >= n or len(top) < m:
-            break
-        m *= 4
-    if not distinct:
-        return feed.select("partition", "offset", "timestamp").limit(0)
-    last_p, last_o = distinct[min(n, len(distinct)) - 1]
-    bound = (F.col("partition") < F.lit(last_p)) | ((F.col("partition") == F.lit(last_p)) & (F.col("offset") <= F.lit(last_o)))
-    head = feed.where(bound).groupBy("partition", "offset").agg(F.min("timestamp").alias("timestamp"))
-    return head.orderBy("partition", "offset").limit(n)
+    distinct = feed.groupBy("partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    return distinct.orderBy("partition", "offset").limit(n)
 
 
 def envelope_rows(feed: DataFrame) -> DataFrame:

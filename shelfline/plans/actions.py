@@ -121,6 +121,11 @@ def send_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.send_lag(_events(spark, data_dir))
 
 
+def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: sessions of events with pauses of at most 30 minutes."""
+    return A.sessions(_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DISTINCT_ACTION_MESSAGES_SQL = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM action_feed'
@@ -270,3 +275,16 @@ SELECT "partition", (DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 8640
   max(CASE WHEN produce_time >= 100000000000 THEN epoch_us("timestamp") // 1000 - produce_time END) AS max_lag_ms
 FROM ({EVENTS_SQL}) GROUP BY 1, 2
 """
+
+SESSIONS_SQL = f"""
+SELECT user_id, min(produce_time) AS start_time, max(produce_time) AS end_time,
+  max(produce_time) - min(produce_time) AS length_ms, count(*)::BIGINT AS events
+FROM (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY produce_time, starts DESC ROWS UNBOUNDED PRECEDING) AS session
+  FROM (
+    SELECT user_id, produce_time, CASE WHEN produce_time - lag(produce_time) OVER (
+      PARTITION BY user_id ORDER BY produce_time) <= 1800000 THEN 0 ELSE 1 END AS starts
+    FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL AND produce_time IS NOT NULL
+  )
+) GROUP BY user_id, session
+"""

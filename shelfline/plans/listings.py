@@ -7,7 +7,7 @@ over exported files take the file path. All cleaning goes through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.records import comma_terminated, json_record
@@ -209,11 +209,16 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_listings(clean_listings(spark, data_dir))
 
 
+def _rater_number() -> Column:
+    """The rater text as a number. One beyond 64 bits is no count of people and reads as missing."""
+    return F.when(ascii_digits("people"), F.col("people").try_cast("bigint"))
+
+
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category over current listings: count, rated count, mean star, total raters."""
     cur = _current(spark, data_dir)
     rated = decimal_numeral("star")
-    raters = F.when(ascii_digits("people"), F.col("people").try_cast("bigint"))
+    raters = _rater_number()
     return cur.groupBy("type").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_if(rated).alias("rated"),
@@ -228,8 +233,8 @@ def top_rated(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     ``orderBy().limit()`` plans as a top-k per task (TakeOrderedAndProject), so no
     full sort happens; the rank is numbered over those n rows only.
     """
-    cur = _current(spark, data_dir).where(ascii_digits("people"))
-    top = cur.select("listing_id", "title", F.col("people").cast("bigint").alias("raters")).orderBy(
+    cur = _current(spark, data_dir).where(_rater_number().isNotNull())
+    top = cur.select("listing_id", "title", _rater_number().alias("raters")).orderBy(
         F.col("raters").desc(), F.col("listing_id").asc()
     ).limit(n)
     w = Window.orderBy(F.col("raters").desc(), F.col("listing_id").asc())
@@ -238,8 +243,8 @@ def top_rated(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def rater_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50 and p90 of rater counts per category (rank error <= n / accuracy)."""
-    cur = _current(spark, data_dir).where(ascii_digits("people"))
-    x = F.col("people").cast("bigint")
+    x = _rater_number()
+    cur = _current(spark, data_dir).where(x.isNotNull())
     q = F.percentile_approx(x, [0.5, 0.9], accuracy)
     return cur.groupBy("type").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "type", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")

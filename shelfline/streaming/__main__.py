@@ -29,14 +29,15 @@ FROM_EARLIEST = {"action-store"}
 
 
 def start(job: str, source: DataFrame, args: argparse.Namespace, trigger: Trigger):
-    """Start the named streaming job on ``source``."""
+    """Start the named streaming job on ``source``. Only archived folders may hold a message twice."""
+    repeats = not args.bootstrap
     if job == "listing-clean":
         return SL.start_clean(source, args.sink, args.checkpoint, trigger)
     if job == "listing-reject-counts":
-        return SL.start_reject_counts(source, args.sink, args.checkpoint, trigger)
+        return SL.start_reject_counts(source, args.sink, args.checkpoint, trigger, repeats)
     if job == "listing-to-topic":
         sink = TopicSink(args.out_topic, bootstrap_servers=args.bootstrap) if args.bootstrap else TopicSink(args.out_topic, folder=args.sink)
-        return SL.start_to_topic(source, sink, args.checkpoint, trigger)
+        return SL.start_to_topic(source, sink, args.checkpoint, trigger, repeats)
     if job == "listing-to-jdbc":
         props = {"user": args.jdbc_user or "", "password": args.jdbc_password or ""}
         if args.jdbc_driver:
@@ -49,7 +50,7 @@ def start(job: str, source: DataFrame, args: argparse.Namespace, trigger: Trigge
     if job == "action-errors":
         return SA.start_error_filter(source, args.sink, args.checkpoint, trigger=trigger)
     if job == "user-totals":
-        return SA.start_user_totals(source, args.sink, args.checkpoint, trigger)
+        return SA.start_user_totals(source, args.sink, args.checkpoint, trigger, repeats)
     raise SystemExit(f"unknown job {job!r}")
 
 

@@ -117,3 +117,23 @@ def test_text_lines_and_json_lines(spark, scratch):
     back = read_json_lines(spark, scratch + "/json")
     assert set(back.columns) == {"name", "other"}
     assert bag(back.select("name", "other")) == bag(rows)
+
+
+def test_queries_follow_the_database():
+    from shelfline.sources.jdbc import bounds_query, limit_clause
+
+    mysql, derby = "jdbc:mysql://host/db", "jdbc:derby:folder/db"
+    assert bounds_query(mysql, "homes", "id") == "SELECT MIN(`id`) AS lo, MAX(`id`) AS hi FROM homes"
+    assert bounds_query(derby, "homes", "id") == 'SELECT MIN("id") AS lo, MAX("id") AS hi FROM homes'
+    assert (limit_clause(mysql, 10), limit_clause(derby, 10)) == ("LIMIT 10", "FETCH FIRST 10 ROWS ONLY")
+
+
+def test_field_types_over_all_lines(spark, scratch):
+    from shelfline.sources.files import json_field_types
+
+    lines = ['{"a":1,"b":"8.5","c":null,"d":[1],"e":{"x":1},"f":true,"g":1}', '{"a":2,"b":8.5,"g":1.5,"h":""}', "{bad", "[1]", ""]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(scratch + "/lines")
+    types = {r.field: r.type for r in json_field_types(spark, scratch + "/lines").collect()}
+    assert types == {
+        "a": "bigint", "b": "string", "c": "string", "d": "array", "e": "struct", "f": "boolean", "g": "double", "h": "string",
+    }

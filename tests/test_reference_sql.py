@@ -34,6 +34,7 @@ JOBS = [
     (PA.partition_offsets, PA.PARTITION_OFFSETS_SQL),
     (PA.topic_replay, PA.TOPIC_REPLAY_SQL),
     (PA.ordered_first_rows, PA.ORDERED_FIRST_ROWS_SQL),
+    (PA.sessions, PA.SESSIONS_SQL),
     (PA.parsed_actions, PA.PARSED_ACTIONS_SQL),
     (PA.num_global, PA.NUM_GLOBAL_SQL),
     (PA.user_num_sum_count, PA.USER_NUM_SUM_COUNT_SQL),
