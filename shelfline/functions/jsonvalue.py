@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Strict JSON: no single quotes, no NaN or Infinity.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -17,15 +16,16 @@ JSON_OPTIONS = {
 def parse_json_object(value: Column, schema: str, options: dict[str, str] = JSON_OPTIONS) -> tuple[Column, Column]:
     """(parsed struct, corrupt flag) for a binary or string JSON column.
 
-    ``schema`` must end with a ``_corrupt_record STRING`` field. A value is corrupt
-    when it is null, not valid UTF-8, empty, malformed or not a JSON object.
+    A value is corrupt when it is null, not valid UTF-8, empty, malformed, followed by
+    more text, or not a JSON object. A field of another type than ``schema`` says is null
+    and leaves the rest of the object intact; of repeated fields the last counts.
+
+    The text is read as the only element of a list: a parser stops after one object, but
+    reads a list to its end.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, schema, options)
-    corrupt = (
-        value.isNull()
-        | ~F.is_valid_utf8(text)
-        | parsed.isNull()
-        | parsed["_corrupt_record"].isNotNull()
-    )
-    return parsed, F.coalesce(corrupt, F.lit(True))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", options)
+    parsed = F.get(listed, 0)
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    sound = F.is_valid_utf8(text) & closed & (F.size(listed) == 1) & parsed.isNotNull()
+    return parsed, ~F.coalesce(sound, F.lit(False))

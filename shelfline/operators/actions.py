@@ -26,8 +26,7 @@ ACTION_SCHEMA = (
     "uuid STRING, "
     "header STRUCT<produceTime: STRING, sendTime: STRING, systemName: STRING, serverIp: STRING, "
     "clientIp: STRING, userId: STRING, userType: STRING>, "
-    "body STRUCT<eventType: STRING, eventName: STRING, num: STRING, resourceName: STRING>, "
-    "_corrupt_record STRING"
+    "body STRUCT<eventType: STRING, eventName: STRING, num: STRING, resourceName: STRING>"
 )
 EVENT_COLUMNS = [
     "uuid",
@@ -234,7 +233,7 @@ def republished(msgs: DataFrame) -> DataFrame:
     JSON null are left out.
     """
     # Validity needs no fields: the parser still reads the whole text.
-    _, corrupt = parse_json_object(F.col("value"), "_corrupt_record STRING")
+    _, corrupt = parse_json_object(F.col("value"), "uuid STRING")
     v = F.try_parse_json(F.col("value").cast("string"))
 
     def get(path: str, typ: str = "variant") -> Column:

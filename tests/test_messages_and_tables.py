@@ -106,3 +106,21 @@ def test_bad_json_messages(spark):
     assert not last["corrupt"] and last["reject_reason"] is None
     assert (last["clean_name"], last["clean_type"], last["clean_people"], last["clean_ebook"]) == ("A", "novel", "12", "yes")
     assert float(last["clean_star"]) == 8.9
+
+
+def test_which_json_values_are_corrupt(spark):
+    from shelfline.operators.actions import parse_actions
+
+    # Made-up messages: the text, and the user id it holds if it is a sound object.
+    good = {
+        '{"uuid":"u","header":"x","body":{"num":"1"}}': None,
+        '{"uuid":"u","uuid":"v","z":{"a":1,"a":2},"header":{"userId":"k"}}': "k",
+        ' {"header":{"userId":"a","userId":"b"}} ': "b",
+        "{}": None,
+    }
+    bad = ['{"uuid":"u"} junk', '{"uuid":"u"}]', '{"uuid":"u"},{"uuid":"v"}', "{bad", "[1]", "null", "", "],[", None]
+    rows = [("t", 0, i, None if x is None else bytearray(x.encode())) for i, x in enumerate([*good, *bad])]
+    feed = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    parsed = parse_actions(feed.selectExpr("*", "current_timestamp() AS timestamp")).orderBy("offset").collect()
+    assert [r.corrupt for r in parsed] == [False] * len(good) + [True] * len(bad)
+    assert [r.user_id for r in parsed[: len(good)]] == list(good.values()) and parsed[0].num == "1"
