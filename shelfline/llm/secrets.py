@@ -3,9 +3,10 @@
 Random strings are found by token efficiency. A byte-pair vocabulary packs ordinary
 words, even invented ones, into few tokens; a random string falls apart into tokens of
 one or two characters. A candidate is a run of at least ``min_chars`` letters, digits
-and ``+/_=-`` that mixes letters and digits; it is a secret when its characters per
-token are below ``max_ratio``. Runs in the form of well-known digests and identifiers
-(hex digests of standard lengths, UUIDs, plain numbers) are excluded first.
+and ``+/_=-``, or of at least ``min_mixed_chars`` if it holds a digit, as few words do;
+it is a secret when its characters per token are below ``max_ratio``. Runs in the form
+of well-known digests and identifiers (hex digests of standard lengths, UUIDs, times,
+plain numbers) are excluded first.
 
 Defined cases: null reads as the empty text, which has no spans; repeated rows are
 scanned alike; an empty table gives an empty result.
@@ -29,10 +30,11 @@ from shelfline.sources.tables import read_table
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
 HEX_KEY = r"[0-9a-f]{24,}+"
-#: Digests: md5, sha1, sha224, sha256, sha384, sha512 in either case. Identifiers: UUIDs, numbers.
+#: Digests: md5, sha1, sha224, sha256, sha384, sha512 in either case. Identifiers: UUIDs, times, numbers.
 KNOWN = (
     r"^(?:(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)$"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2}-?[0-9]{2}-?[0-9]{2}Z?|[0-9+/_=-]+)$"
 )
 #: The vocabulary's own rule for splitting text before pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,6 +70,7 @@ def secret_spans(
     text: str = "text",
     vocabulary: str | None = None,
     min_chars: int = 20,
+    min_mixed_chars: int = 16,
     max_ratio: float = 2.0,
 ) -> DataFrame:
     """``row`` (all columns), ``base`` (spans by pattern) and ``spans`` (with random strings)."""
@@ -76,19 +79,20 @@ def secret_spans(
     def long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, ASSIGNED, 1)) >= 6
 
-    def unknown_mix(match: Column) -> Column:
-        return F.regexp_like(match, F.lit("[0-9]")) & ~F.regexp_like(match, F.lit(KNOWN))
+    def unknown(match: Column) -> Column:
+        mixed = (F.length(match) >= min_mixed_chars) & F.regexp_like(match, F.lit("[0-9]"))
+        return ((F.length(match) >= min_chars) | mixed) & ~F.regexp_like(match, F.lit(KNOWN))
 
     base = F.concat(
         regex_spans(t, ASSIGNED, "assign", 0, long_value),
         regex_spans(t, ACCESS_KEY, "access", 1),
         regex_spans(t, HEX_KEY, "hex", 2),
     )
-    run = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}+" % min_chars
+    run = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}+" % min(min_chars, min_mixed_chars)
     found = documents.select(
         F.struct(*documents.columns).alias("row"),
         base.alias("base"),
-        regex_matches(t, run, "random", 3, unknown_mix).alias("runs"),
+        regex_matches(t, run, "random", 3, unknown).alias("runs"),
     )
     found = found.withColumn("ratios", characters_per_token(F.col("runs.match"), vocabulary))
     random = F.filter(
