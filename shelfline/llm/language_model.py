@@ -1,16 +1,18 @@
-"""Score texts with a bigram language model: Katz backoff over Good-Turing discounts.
+"""Score texts with an n-gram language model: Katz backoff over Good-Turing discounts.
 
-The model is three tables, learned from all training documents: pairs of neighbouring
-tokens with their probabilities, histories with their backoff weights, and single tokens.
-A token after a history it was seen with takes the pair's discounted probability; any
-other takes its own probability times the history's backoff weight, which is the mass
-the discounts left over, divided by what unseen successors sum up to. For every history the
-probabilities of all tokens and of one unknown token so add up to exactly 1.
+The model is learned from all training documents. For every history length below its order
+it has two tables: tokens after a history with their probabilities, and histories with
+their backoff weights; and one table of single tokens. A token after the longest history it
+was seen with takes the discounted probability there; any other takes its probability after
+the next shorter history, and at last its own, times the history's backoff weight. That is
+the mass the discounts left over, divided by what unseen successors sum up to. For every
+history the probabilities of all tokens and of one unknown token so add up to exactly 1.
 
 Tokens are words with A-Z in lower case, and one end per text. They are kept as 64-bit
-hashes. Only pairs never seen in training need the smaller two tables, and pairs are
-counted per task before they are exchanged; a very common pair or word is split by
-adaptive execution where texts meet the model.
+hashes, and so are histories of several tokens. Only tokens never seen after their history
+go on to the tables of shorter ones, and n-grams are counted per task before they are
+exchanged; a very common n-gram or word is split by adaptive execution where texts meet
+the model.
 
 Defined cases: null reads as the empty text, which is one end; without training documents
 every token is unknown and scores 0 (probability 1); repeated rows with one id count as
@@ -38,17 +40,21 @@ def tokens(text: Column | str) -> Column:
     return F.concat(words, F.array(F.xxhash64(F.lit(" end"))))
 
 
-def neighbours(documents: DataFrame, text: str, key: str, training: Column) -> DataFrame:
-    """``id``, ``training``, history ``h`` and token ``w``, a row per token."""
+def neighbours(documents: DataFrame, text: str, key: str, training: Column, order: int = 3) -> DataFrame:
+    """``id``, ``training``, histories ``h`` (one token), ``h2``, ... up to ``order - 1`` tokens, and token ``w``; a row per token."""
     listed = documents.select(F.col(key).alias("id"), training.alias("training"), tokens(text).alias("t"))
-    before = F.concat(F.array(F.xxhash64(F.lit(" start"))), F.col("t"))
-    return listed.select("id", "training", F.explode(F.arrays_zip(before.alias("h"), F.col("t").alias("w"))).alias("p")).select(
-        "id", "training", "p.h", "p.w"
-    ).where("w IS NOT NULL")
+    padded = listed.withColumn("b", F.concat(F.array_repeat(F.xxhash64(F.lit(" start")), order - 1), "t"))
+
+    def row(w: Column, i: Column) -> Column:
+        before = [F.get("b", i + (order - 1 - k)) for k in range(1, order)]
+        longer = [F.xxhash64(*before[:k]).alias(f"h{k}") for k in range(2, order)]
+        return F.struct(before[0].alias("h"), *longer, w.alias("w"))
+
+    return padded.select("id", "training", F.explode(F.transform("t", row)).alias("p")).select("id", "training", "p.*")
 
 
 def good_turing(of_count: dict[int, int], reliable: int = RELIABLE) -> list[float]:
-    """Discounts for counts 1 to ``reliable`` from how many pairs have each count.
+    """Discounts for counts 1 to ``reliable`` from how many n-grams have each count.
 
     Where the counts are too few for the estimate to lie between 0 and 1, the share
     ``r / (r + 1)`` is used.
@@ -63,51 +69,60 @@ def good_turing(of_count: dict[int, int], reliable: int = RELIABLE) -> list[floa
 
 
 class Model:
-    """The tables of a model: ``pairs``, ``histories`` and ``singles``, and its token count."""
+    """The tables of a model: ``levels`` from the shortest history, and ``singles``; and its token count."""
 
     def __init__(self, seen: DataFrame):
-        """``seen`` has a row (``h``, ``w``) for every token of the training texts."""
-        counts = staged(seen.groupBy("h", "w").agg(F.count("*").alias("n")), "language-pairs")
+        """``seen`` has a row for every token of the training texts: its histories, from the shortest, and ``w``."""
+        names = [c for c in seen.columns if c != "w"]
+        counts = staged(seen.groupBy(*names, "w").agg(F.count("*").alias("n")), "language-counts")
         singles = staged(counts.groupBy("w").agg(F.sum("n").alias("c")), "language-singles")
         total = singles.agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1)).first()
         self.tokens, self.distinct, once = total[0] or 0, total[1], total[2]
         # Words seen once tell how much an unknown word is to be expected.
         self.unknown = min(0.5, max(once, 1) / self.tokens) if self.tokens else 1.0
-        of_count = counts.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()
-        discounts = good_turing({r["n"]: r["count"] for r in of_count})
-
         share = F.col("c") / F.lit(float(max(self.tokens, 1))) * (1 - self.unknown)
         self.singles = singles.select("w", "c", share.alias("p"))
+
+        self.levels, shorter, on = [], self.singles, ["w"]
+        for k, name in enumerate(names):
+            own = names[max(k - 1, 0) : k + 1]
+            grams = counts
+            if own != names:
+                grams = staged(counts.groupBy(*own, "w").agg(F.sum("n").alias("n")), "language-grams")
+            shorter, histories = self._level(grams, name, shorter, on)
+            self.levels.append((name, shorter, histories))
+            on = [name, "w"]
+
+    def _level(self, grams: DataFrame, name: str, shorter: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Tokens after the histories ``name``, and those histories, over the table of the next ``shorter`` ones."""
+        of_count = grams.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()
         discount = F.lit(1.0)
-        for r, d in enumerate(discounts, 1):
+        for r, d in enumerate(good_turing({r["n"]: r["count"] for r in of_count}), 1):
             discount = F.when(F.col("n") == r, d).otherwise(discount)
-        # One added to a history's count leaves some mass for unseen tokens after every history.
-        known = counts.join(self.singles, "w").withColumn("mass", F.col("n") * discount)
-        sums = known.groupBy("h").agg(
+        known = grams.join(shorter, on).withColumn("mass", F.col("n") * discount)
+        # One added to a history's count leaves some mass for unseen tokens after every history,
+        # and so at least the share below for those unseen after a longer one.
+        sums = known.groupBy(name).agg(
             (F.sum("n") + 1).alias("times"), F.sum("mass").alias("mass"), F.sum("p").alias("covered")
         )
-        backoff = (1 - F.col("mass") / F.col("times")) / F.greatest(1 - F.col("covered"), F.lit(self.unknown))
-        self.histories = staged(sums.select("h", "times", backoff.alias("backoff")), "language-histories")
-        self.pairs = staged(
-            known.join(self.histories, "h").select("h", "w", "c", F.log10(F.col("mass") / F.col("times")).alias("log_p")),
-            "language-model",
-        )
+        backoff = (1 - F.col("mass") / F.col("times")) / F.greatest(1 - F.col("covered"), F.lit(1 / (self.tokens + 1)))
+        histories = staged(sums.select(name, "times", backoff.alias("backoff")), "language-histories")
+        after = known.drop("p").join(histories, name).select(name, "w", "c", (F.col("mass") / F.col("times")).alias("p"))
+        return staged(after, "language-model"), histories
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Per ``id`` of ``texts`` (rows ``id``, ``h``, ``w``): tokens, known tokens, plain and model score."""
-        met = texts.join(self.pairs, ["h", "w"], "left")
-        backed_off = (
-            met.where("log_p IS NULL")
-            .select("id", "h", "w")
-            .join(self.singles, "w", "left")
-            .join(self.histories, "h", "left")
-            .select(
-                "id",
-                "c",
-                F.log10(F.coalesce("p", F.lit(self.unknown)) * F.coalesce("backoff", F.lit(1.0))).alias("log_p"),
-            )
-        )
-        each = met.where("log_p IS NOT NULL").select("id", "c", "log_p").union(backed_off)
+        """Per ``id`` of ``texts`` (``id``, histories, ``w``): tokens, known tokens, plain and model score."""
+        rest, found = texts.withColumn("weight", F.lit(1.0)), []
+        for name, after, histories in reversed(self.levels):
+            met = rest.join(after, [name, "w"], "left")
+            found.append(met.where("p IS NOT NULL").select("id", "c", F.log10(F.col("weight") * F.col("p")).alias("log_p")))
+            weight = (F.col("weight") * F.coalesce("backoff", F.lit(1.0))).alias("weight")
+            backed_off = met.where("p IS NULL").drop("c", "p").join(histories, name, "left")
+            rest = staged(backed_off.select(*[c for c in rest.columns if c not in (name, "weight")], weight), "language-rest")
+        p = F.coalesce("p", F.lit(self.unknown))
+        each = rest.join(self.singles, "w", "left").select("id", "c", F.log10(F.col("weight") * p).alias("log_p"))
+        for part in found:
+            each = each.union(part)
         plain = (F.coalesce("c", F.lit(0)) + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
         return each.groupBy("id").agg(
             F.count("*").alias("n_tokens"),
@@ -121,8 +136,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     held_out = fold("doc_id", 10) == 0
     pairs = neighbours(read_table(spark, data_dir, "documents"), "text", "doc_id", ~held_out)
-    model = Model(pairs.where("training").select("h", "w"))
-    return model.score(pairs.select("id", "h", "w")).select(
+    model = Model(pairs.where("training").drop("id", "training"))
+    return model.score(pairs.drop("training")).select(
         F.col("id").alias("doc_id"),
         (fold("id", 10) == 0).alias("held_out"),
         "n_tokens",

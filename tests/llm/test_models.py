@@ -19,6 +19,24 @@ def test_probabilities_add_up_after_every_history(spark):
         assert sum(10**r.score for r in scores if r.id // 1000 == h) == pytest.approx(1.0)
 
 
+def test_longer_histories_count_and_probabilities_still_add_up(spark):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b", "c b a", "d"]
+    asked = [f"{before} b {w}" for before in ("a", "x", "q") for w in ("a", "b", "c", "d", "x", "new", "")]
+    rows = [(i, t) for i, t in enumerate(texts + asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    grams = language_model.neighbours(docs, "text", "doc_id", F.col("doc_id") < len(texts))
+    model = language_model.Model(grams.where("training").drop("id", "training"))
+    # The third token of every asked text, after its two words.
+    start = spark.createDataFrame([(i, t) for i, t in rows if i >= len(texts)], "doc_id long, text string")
+    third = start.select(F.col("doc_id").alias("id"), language_model.tokens("text").alias("t")).select(
+        "id", F.get("t", F.lit(1)).alias("h"), F.xxhash64(F.get("t", F.lit(1)), F.get("t", F.lit(0))).alias("h2"), F.get("t", F.lit(2)).alias("w")
+    )
+    p = {rows[r.id][1]: 10**r.score for r in model.score(third).collect()}
+    for before in ("a", "x", "q"):
+        assert sum(v for t, v in p.items() if t.startswith(before)) == pytest.approx(1.0)
+    assert p["a b c"] > p["x b c"] and p["x b d"] > p["a b d"]
+
+
 def test_language_model_on_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "A b\tB"), (4, "a b b")], "doc_id int, text string")
     pairs = language_model.neighbours(docs, "text", "doc_id", F.col("doc_id") == 4)
