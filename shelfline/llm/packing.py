@@ -5,8 +5,9 @@ sequence length as fit, then the binary digits of what remains. Each piece is a
 own. Sequences of one length form a bucket, from which batches need no padding at all, and no
 attention mask is needed to keep documents apart, since no sequence has two of them.
 
-Texts are cut where they are tokenised and never exchanged. Sequences are numbered by adding up
-how many of each length every task wrote: one bucket after the other, the longest first.
+Texts are cut where they are tokenised and nothing is exchanged. A sequence's number is made of
+its bucket, its task and its place among the task's sequences of that length: in the order of
+their numbers, sequences stand one bucket after the other, the longest first.
 
 Defined cases: null reads as the empty text, which is its end token alone; repeated rows are
 packed once each; a text of any length is tokenised whole; an empty table gives an empty result.
@@ -22,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shelfline.llm.words import staged, text_or_empty
+from shelfline.llm.words import text_or_empty
 from shelfline.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k"
@@ -34,6 +35,8 @@ VOCABULARY = "byte_bpe_50k"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A task hands on its pieces whenever they hold so many tokens.
 GROUP_TOKENS = 1_000_000
+#: Where a sequence number holds its bucket and its task.
+BUCKET_SHIFT, TASK_SHIFT = 58, 32
 
 
 @functools.lru_cache(maxsize=2)
@@ -76,10 +79,10 @@ def _cut(vocabulary: str, full: int, end: int):
         number = np.array([len(h[2]) for h in held])
         tokens = np.array([len(h[1]) for h in held])
         bounds = np.concatenate(([0], np.cumsum(lengths)))
-        in_bucket = np.empty(len(lengths), np.int64)
+        sequence = np.empty(len(lengths), np.int64)
         for length in np.unique(lengths).tolist():
-            same = np.flatnonzero(lengths == length)
-            in_bucket[same] = seen.get(length, 0) + np.arange(len(same))
+            same, bucket = np.flatnonzero(lengths == length), (full // length).bit_length() - 1
+            sequence[same] = (bucket << BUCKET_SHIFT) + (task << TASK_SHIFT) + seen.get(length, 0) + np.arange(len(same))
             seen[length] = seen.get(length, 0) + len(same)
         ids = pa.array(np.concatenate([h[1] for h in held]).view(np.int32))
         return pa.RecordBatch.from_pydict({
@@ -88,8 +91,7 @@ def _cut(vocabulary: str, full: int, end: int):
             "length": lengths,
             "ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), ids),
             "document_tokens": np.repeat(tokens, number),
-            "task": np.full(len(lengths), task),
-            "in_bucket": in_bucket,
+            "sequence_id": sequence,
         })
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,25 +120,13 @@ def packed(
 ) -> DataFrame:
     """The sequences: ``key``, ``start`` (the document's tokens before it), ``length``, ``ids``, ``document_tokens``, ``sequence_id``.
 
-    ``full`` is the longest sequence, a power of two; ``end`` is the token put after each
-    document. Sequence numbers are consecutive within each length.
+    ``full`` is the longest sequence, a power of two; ``end`` is the token put after each document.
     """
     if full & (full - 1):
         raise ValueError("the full sequence length must be a power of two")
     rows = documents.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"), F.spark_partition_id().alias("task"))
-    schema = "key long, start long, length long, ids array<int>, document_tokens long, task long, in_bucket long"
-    pieces = staged(rows.mapInArrow(_cut(vocabulary or default_vocabulary(), full, end), schema), "packing-pieces")
-    # One row per task and length: where its sequences begin in their bucket, and where buckets begin.
-    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    buckets = counts.groupBy("length").agg(F.sum("n").alias("n"))
-    longer = Window.orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("length", F.coalesce(F.sum("n").over(longer), F.lit(0)).alias("bucket"))
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(buckets, "length")
-    starts = starts.select("length", "task", (F.col("bucket") + F.col("before")).alias("first"))
-    return pieces.join(starts, ["length", "task"]).select(
-        F.col("key").alias(key), "start", "length", "ids", "document_tokens", (F.col("first") + F.col("in_bucket")).alias("sequence_id")
-    )
+    schema = "key long, start long, length long, ids array<int>, document_tokens long, sequence_id long"
+    return rows.mapInArrow(_cut(vocabulary or default_vocabulary(), full, end), schema).withColumnRenamed("key", key)
 
 
 @F.arrow_udf(LongType())

@@ -127,6 +127,8 @@ def long_neighbours(words: DataFrame) -> DataFrame:
 def neighbours(words: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct words that are one edit apart, each pair once."""
     size = F.length("word")
+    if (words.agg(F.max(size)).first()[0] or 0) <= LONGEST:
+        return trie_neighbours(words)
     short = trie_neighbours(words.where(size <= LONGEST))
     # Two words of the greatest length the trie has were met there.
     long = long_neighbours(words.where(size >= LONGEST))

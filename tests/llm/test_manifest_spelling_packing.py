@@ -117,8 +117,7 @@ def test_sequences_restore_documents_in_powers_of_two(spark):
         short = [p.length for p in pieces if p.length < 1024]
         assert len(set(short)) == len(short) and all(p.length & (p.length - 1) == 0 for p in pieces)
     assert {r.doc_id for r in rows} == set(range(len(texts)))
-    # Sequence numbers have no gap, and each length has a range of its own.
-    by_number = sorted((r.sequence_id, r.length) for r in rows)
-    assert [n for n, _ in by_number] == list(range(len(rows)))
-    assert [length for _, length in by_number] == sorted((r.length for r in rows), reverse=True)
+    # No number is used twice, and the longest sequences come first.
+    by_number = dict(sorted((r.sequence_id, r.length) for r in rows))
+    assert len(by_number) == len(rows) and list(by_number.values()) == sorted((r.length for r in rows), reverse=True)
     assert packing.packed(docs.where("false")).count() == 0
