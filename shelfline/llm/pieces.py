@@ -19,7 +19,6 @@ pieces; ties go to the longer last piece; repeated rows are encoded alike.
 from __future__ import annotations
 
 import dataclasses
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -36,7 +35,7 @@ from shelfline.sources.tables import read_table
 MARKER = "▁"
 _PART = re.compile(" *[^ ]+| +$")
 #: Texts are encoded in groups of about this many characters, which bounds a task's memory.
-GROUP_CHARS = 500_000
+GROUP_CHARS = 250_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -117,6 +116,8 @@ class Encoder:
             for i, p in reversed(list(enumerate(vocabulary.pieces)))
             if p and not 0 <= i - vocabulary.first_byte < 256
         }
+        if any(b" " in p.lstrip(b" ") for p in keys):
+            raise ValueError("a piece has a space after another character, so texts cannot be cut at spaces")
         self.trie = DoubleArray(keys)
         self.scores = np.array(vocabulary.scores)
         self.first_byte = vocabulary.first_byte
@@ -221,50 +222,41 @@ def _groups(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts.slice(begin, end - begin)
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(vocabulary: Vocabulary) -> Encoder:
-    """One encoder per worker process and vocabulary."""
-    return Encoder(vocabulary)
+class Decoder:
+    """Joins the bytes of pieces and takes away the space put before a text."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        self.data = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
+        self.lengths = np.array([len(p) for p in vocabulary.pieces], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The ids of a text's pieces."""
-
-    @F.arrow_udf("array<int>")
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary)
-        for batch in batches:
-            out = [pa.array([], pa.list_(pa.int32()))]
-            for group in _groups(batch):
-                texts = group.to_pylist()
-                ids, number = encoder.encode([t or "" for t in texts])
-                offsets = pa.array(np.concatenate(([0], np.cumsum(number))).astype(np.int32))
-                out.append(pa.ListArray.from_arrays(offsets, pa.array(ids), mask=group.is_null()))
-            yield pa.concat_arrays(out)
+    def text(self, ids: np.ndarray) -> str:
+        return gather(self.data, self.starts, self.lengths, ids).tobytes()[1:].decode("utf-8", "replace")
 
-    return pieces(text)
 
+def coded(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """``pieces`` (the ids of a text's pieces) and ``decoded`` (the text that these ids spell).
 
-def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text that pieces spell, without the space put before it."""
-    pieces = vocabulary.pieces
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    lengths = np.array([len(p) for p in pieces], np.int64)
-    starts = np.cumsum(lengths) - lengths
+    Both come from one Python step; the trie is built here, once, and sent to the tasks.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<pieces:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            out = []
-            for row in range(len(batch)):
-                if batch[row].is_valid:
-                    codes = batch[row].values.to_numpy()
-                    out.append(gather(data, starts, lengths, codes).tobytes()[1:].decode("utf-8", "replace"))
-                else:
-                    out.append(None)
-            yield pa.array(out, pa.string())
+            out = [pa.array([], pa.struct({"pieces": pa.list_(pa.int32()), "decoded": pa.string()}))]
+            for group in _groups(batch):
+                ids, number = encoder.encode([t or "" for t in group.to_pylist()])
+                bounds = np.concatenate(([0], np.cumsum(number)))
+                pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids), mask=group.is_null())
+                texts = [
+                    decoder.text(ids[a:b]) if present else None
+                    for a, b, present in zip(bounds, bounds[1:], group.is_valid().to_pylist(), strict=False)
+                ]
+                out.append(pa.StructArray.from_arrays([pieces, pa.array(texts, pa.string())], ["pieces", "decoded"]))
+            yield pa.concat_arrays(out)
 
-    return text(ids)
+    return both(text)
 
 
 def encoded(documents: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -272,12 +264,11 @@ def encoded(documents: DataFrame, text: str = "text", vocabulary: str | None = N
 
     These three replace columns of the same names.
     """
-    v = read_vocabulary(vocabulary or default_vocabulary())
-    ids = documents.withColumn("pieces", encode(text, v))
-    return ids.withColumns({
-        "n_pieces": F.coalesce(F.size("pieces"), F.lit(0)).cast("long"),
-        "decoded": decode("pieces", v),
-    })
+    both = coded(text, read_vocabulary(vocabulary or default_vocabulary()))
+    found = documents.select(F.struct(*documents.columns).alias("row"), both.alias("coded"))
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("pieces", "n_pieces", "decoded")]
+    size = F.coalesce(F.size("coded.pieces"), F.lit(0)).cast("long")
+    return found.select(*kept, "coded.pieces", size.alias("n_pieces"), "coded.decoded")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
