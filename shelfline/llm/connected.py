@@ -8,6 +8,7 @@ before they are joined back, so a node with very many links is never gathered in
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,15 @@ def _ordered(edges: DataFrame) -> DataFrame:
     """Every link once, from its larger to its smaller node."""
     pair = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     return pair.where(F.col("a") != F.col("b")).distinct()
+
+
+def local_groups(i: np.ndarray, j: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row of one task, the smallest id it is connected to by the pairs ``i, j`` of rows."""
+    label = ids.copy()
+    while True:
+        before = label.copy()
+        low = np.minimum(label[i], label[j])
+        np.minimum.at(label, i, low)
+        np.minimum.at(label, j, low)
+        if (label == before).all():
+            return label

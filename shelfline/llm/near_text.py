@@ -8,9 +8,10 @@ that agree in a band are candidates, and a candidate pair is linked when its exa
 weighted Jaccard similarity reaches the threshold. Linked texts form a class.
 
 Equal texts are one text from the start, however many copies there are. Inside a band's
-bucket every text is first compared with its most typical text; then only texts that are
-not yet in one class are compared with each other. A large group of copies so costs about
-one comparison each, and no link between classes is missed.
+bucket every text is first compared with its most typical text. Buckets whose texts are not
+yet in one class are then compared in full: they are cut into blocks, each pair of blocks is
+a task that multiplies matrices of texts and shingles, and only links between classes come
+back, at most one per text. So no link is missed, and no list of pairs is ever written.
 
 At similarity 0.8 the default 10 bands of 3 miss one pair in 1,300, at 0.9 one in 4
 million.
@@ -29,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.connected import components
+from shelfline.llm.connected import components, local_groups
 from shelfline.llm.words import WORD, staged, text_or_empty
 from shelfline.sources.tables import read_table
 
@@ -38,6 +39,10 @@ SHINGLE = 5
 CELL_BITS = 16
 #: By how much at most a shingle's weight falls when every document has it.
 DAMPING = 0.1
+#: Most texts, and bytes of shingles, of one bucket that a task takes from each side.
+BLOCK, BLOCK_BYTES = 1024, 32_000_000
+#: Sums in another order may differ by this much.
+ROUNDING = 1e-9
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -212,6 +217,37 @@ def _pairs(rows: DataFrame, one: str, two: str) -> DataFrame:
     return rows.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
+def _between_classes(weights: np.ndarray, threshold: float, columns: int = 4096):
+    """Compare two blocks of texts; link each text to the smallest one it is connected to outside its class."""
+
+    def link(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, classes, block = (rows[c].to_numpy() for c in ("id", "class", "block"))
+        one, two = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        texts = [np.frombuffer(x.as_buffer(), np.uint32) for chunk in rows["elements"].chunks for x in chunk]
+        found, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+        total = np.bincount(text, weights[found >> np.uint32(32 - CELL_BITS)], len(texts))
+        # Shingles of a single text add to its weight alone; the others become columns.
+        shingles, at, texts_with = np.unique(found, return_inverse=True, return_counts=True)
+        common = np.flatnonzero(texts_with > 1)
+        order = np.flatnonzero(texts_with[at] > 1)
+        order = order[np.argsort(at[order], kind="stable")]
+        text, at = text[order], np.searchsorted(common, at[order])
+        weight = weights[shingles[common] >> np.uint32(32 - CELL_BITS)].astype(np.float64)
+        inside = np.zeros((len(one), len(two)))
+        for begin in range(0, len(common), columns):
+            part = slice(*np.searchsorted(at, (begin, begin + columns)))
+            has = np.zeros((len(texts), min(columns, len(common) - begin)))
+            has[text[part], at[part] - begin] = 1.0
+            inside += (has[one] * weight[begin : begin + columns]) @ has[two].T
+        alike = inside >= (threshold - ROUNDING) * (total[one][:, None] + total[two] - inside)
+        i, j = np.nonzero(alike & (classes[one][:, None] != classes[two]))
+        low = local_groups(one[i], two[j], ids)
+        new = low != ids
+        return pa.table({"a": low[new], "b": ids[new]})
+
+    return link
+
+
 def near_classes(
     documents: DataFrame,
     text: str = "text",
@@ -244,7 +280,7 @@ def near_classes(
     def linked(pairs: DataFrame) -> DataFrame:
         left = vectors.select(F.col("id").alias("a"), F.col("elements").alias("x")).hint("merge")
         right = vectors.select(F.col("id").alias("b"), F.col("elements").alias("y")).hint("merge")
-        alike = similarity(F.col("x"), F.col("y"), weights) >= threshold
+        alike = similarity(F.col("x"), F.col("y"), weights) >= threshold - ROUNDING
         return staged(pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), "near-text-links")
 
     first = linked(tested)
@@ -255,10 +291,17 @@ def near_classes(
     )
     # Buckets whose texts are all in one class by now are done.
     open_ = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    rest = placed.join(open_.select("band"), "band", "left_semi")
-    other = rest.select("band", F.col("id").alias("other"), F.col("class").alias("other_class"))
-    apart = rest.join(other, "band").where((F.col("id") < F.col("other")) & (F.col("class") != F.col("other_class")))
-    second = linked(_pairs(apart, "id", "other").join(tested, ["a", "b"], "left_anti"))
+    rest = placed.join(open_.select("band"), "band", "left_semi").join(vectors.hint("merge"), "id")
+    extent = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("elements")) / BLOCK_BYTES)
+    blocks = staged(rest.groupBy("band").agg(F.ceil(extent).cast("int").alias("blocks")), "near-text-blocks")
+    sides = (
+        rest.join(blocks, "band")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    )
+    compared = sides.select("band", "left", "right", "id", "class", "block", "elements").groupBy("band", "left", "right")
+    second = staged(compared.applyInArrow(_between_classes(weights, threshold), "a long, b long").distinct(), "near-text-links")
     classes = components(first.union(second)).withColumnRenamed("component", "class_id")
 
     copies = distinct.select("copy", "id").join(classes, "id", "left")

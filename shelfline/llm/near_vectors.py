@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.connected import components
+from shelfline.llm.connected import components, local_groups
 from shelfline.llm.words import staged
 from shelfline.sources.tables import read_table
 
@@ -83,18 +83,6 @@ def _lengths(lists: pa.ListArray) -> np.ndarray:
     return np.diff(lists.offsets.to_numpy())
 
 
-def _local_groups(i: np.ndarray, j: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row, the smallest id it is connected to by the pairs ``i, j``."""
-    label = ids.copy()
-    while True:
-        before = label.copy()
-        low = np.minimum(label[i], label[j])
-        np.minimum.at(label, i, low)
-        np.minimum.at(label, j, low)
-        if (label == before).all():
-            return label
-
-
 def _linked(threshold: float):
     def link(key: tuple, rows: pa.Table) -> pa.Table:
         table, left, right = key[0].as_py(), key[2].as_py(), key[3].as_py()
@@ -111,7 +99,7 @@ def _linked(threshold: float):
             new &= keys[i, t] != keys[j, t]
         i, j = i[new], j[new]
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        group, some = _local_groups(i, j, ids), links > 0
+        group, some = local_groups(i, j, ids), links > 0
         return pa.table({"id": ids[some], "links": links[some].astype(np.int64), "group": group[some]})
 
     return link

@@ -1,6 +1,7 @@
 """Near-duplicates against brute force, components, and source mixing."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -33,6 +34,42 @@ def test_near_texts_share_a_class(spark):
     assert near_text.near_classes(docs.where("false")).count() == 0
 
 
+def shingle_counts(text):
+    words = text.split()
+    return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+
+
+def test_classes_match_brute_force_on_a_group_around_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK", 40)
+    rng = random.Random(12)
+    base = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
+
+    def edited(times):
+        words = base.copy()
+        for i in rng.sample(range(0, 200, 8), times):
+            words[i] = f"new{rng.randint(0, 10**9)}"
+        return " ".join(words)
+
+    # Copies of a text that is not there itself; pairs of them lie on both sides of the threshold.
+    texts = [edited(rng.choice((1, 2, 2, 3, 6))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.id: r.class_id for r in near_text.near_classes(docs).collect()}
+    shingles, close, far = [shingle_counts(t) for t in texts], 0, []
+    for i in range(150):
+        for j in range(i):
+            alike = (shingles[i] & shingles[j]).total() / (shingles[i] | shingles[j]).total()
+            if alike >= 0.82:  # shingles of all texts weigh a little less than the others
+                close += 1
+                far += [(i, j)] if classes[i] != classes[j] else []
+    assert close > 500 and len(far) <= 0.01 * close
+    expected = near_text.components(spark.createDataFrame(
+        [(i, j) for i in range(150) for j in range(i) if (shingles[i] & shingles[j]).total() / (shingles[i] | shingles[j]).total() >= 0.77],
+        "a long, b long",
+    ))
+    loosest = {r.id: r.component for r in expected.collect()}
+    assert all(loosest.get(i) == loosest.get(c) for i, c in classes.items() if i != c)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 16))
