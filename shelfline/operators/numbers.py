@@ -30,7 +30,11 @@ def is_number(tok: Column) -> Column:
 
 
 def assess_files(files: DataFrame, path: str = "file_path", content: str = "content") -> DataFrame:
-    """Per non-empty file: token count, sum, bad-token count and the first bad token."""
+    """Per file with a token: token count, sum, bad-token count and the first bad token.
+
+    A file that is empty, or holds nothing but line ends and spaces, has no tokens, and so
+    neither a mean nor anything to put right: it gives no row.
+    """
     toks = file_tokens(F.col(content))
     staged = files.where(F.col(content).isNotNull() & (F.col(content) != "")).select(
         F.col(path).alias("file_path"), toks.alias("__t")
@@ -41,7 +45,7 @@ def assess_files(files: DataFrame, path: str = "file_path", content: str = "cont
         F.lit(0.0).cast("double"),
         lambda acc, t: acc + F.when(is_number(t), java_trim(t).cast("double")).otherwise(F.lit(0.0)),
     )
-    return staged.select(
+    return staged.where(F.size("__t") > 0).select(
         "file_path",
         F.size("__t").cast("bigint").alias("numbers"),
         total.alias("total"),

@@ -124,3 +124,24 @@ def test_which_json_values_are_corrupt(spark):
     parsed = parse_actions(feed.selectExpr("*", "current_timestamp() AS timestamp")).orderBy("offset").collect()
     assert [r.corrupt for r in parsed] == [False] * len(good) + [True] * len(bad)
     assert [r.user_id for r in parsed[: len(good)]] == list(good.values()) and parsed[0].num == "1"
+
+
+def test_only_one_whole_object_is_a_sound_message(spark):
+    from shelfline.functions.jsonvalue import parse_json_object
+
+    # Message texts made up for the test.
+    texts = {
+        '{"uuid":"x"}] {}': True, '{"uuid":"x"}], [{}': True, '{"uuid":"x"} y': True, '{"uuid":"x"}}': True,
+        '{"uuid":"x"}, {"uuid":"y"}': True, '{"list":[{"a":1}],"uuid":"x"}': False, '{"uuid":"x"}\n': False, "[]": True,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = df.select("value", parse_json_object(F.col("value"), "uuid STRING")[1].alias("corrupt")).collect()
+    assert {r.value: r.corrupt for r in got} == texts
+
+
+def test_json_field_types_leave_out_malformed_lines(spark, scratch):
+    from shelfline.sources.files import json_field_types
+
+    lines = ['{"trailing":1} x', '{"a":1}', '{"a":2.5,"b":""}', "{bad", '{"c":[{"d":1}]}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(scratch)
+    assert {r.field: r.type for r in json_field_types(spark, scratch).collect()} == {"a": "double", "b": "string", "c": "array"}

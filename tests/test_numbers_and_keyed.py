@@ -35,28 +35,26 @@ def test_strict_mode_fails_on_bad_token(spark):
         N.file_mean(N.assess_files(df), strict=True).collect()
 
 
-def test_sum_count_by_key_literals(spark):
-    pairs = spark.createDataFrame([("li", 1), ("qi", 2), ("li", 2), ("fen", 2), ("qi", 2)], "key string, value int")
-    got = {r[0]: (r[1], r[2]) for r in sum_count_by_key(pairs, "key", "value").collect()}
-    assert got == {"li": (3, 2), "qi": (4, 2), "fen": (2, 1)}
-
-
-def test_sum_count_global_literals(spark):
-    nums = [2, 2, 4, 1, 4, 21, 343, 2, 4, 3, 4, 2, 3]
-    df = spark.createDataFrame([(n,) for n in nums], "x int")
-    assert tuple(sum_count(df, "x").collect()[0]) == (395, 13)
-    assert tuple(sum_count(df.where("x > 1000"), "x").collect()[0]) == (0, 0)
-
-
-def test_join_and_cogroup_literals(spark):
-    p2 = spark.createDataFrame([(str(x), 1) for x in [1, 1, 2, 3, 3, 4]], "key string, value int")
-    p3 = spark.createDataFrame([(str(y), 1) for _x, y in [(1, 1), (2, 1), (3, 1), (2, 1)]], "key string, value int")
-    j1 = p2.join(p3.withColumnRenamed("value", "w"), "key").select("key", F.struct("value", "w").alias("pair"))
-    assert j1.count() == 8 and {r[0] for r in j1.collect()} == {"1"}
-    assert p2.where(F.col("value") > 1).count() == 0
-    j2 = cogroup(j1, p3, "key", "pair", "value").collect()
-    assert len(j2) == 1 and j2[0]["key"] == "1"
-    assert len(j2[0]["left"]) == 8 and len(j2[0]["right"]) == 4
+def test_files_without_tokens_have_no_mean(spark):
+    # File contents made up for the test.
+    df = spark.createDataFrame([("a", " "), ("b", "\r\n"), ("c", "7\r\n"), ("d", None)], "file_path string, content string")
+    assessed = N.assess_files(df)
+    assert [tuple(r) for r in N.file_mean(assessed).collect()] == [("c", 1, 7.0)]
+    assert N.bad_files(assessed).count() == 0
+    assert tuple(N.sum_count_global(assessed).first()) == (7.0, 1)
+
+
+def test_sums_and_counts_of_hot_null_and_overflowing_keys(spark):
+    # Pairs made up for the test.
+    most = 999_999_999_999_999_999
+    rows = [("hot", 3)] * 500 + [("hot", -1)] * 100 + [(None, 5), ("none", None)] + [("big", most)] * 10
+    rows += [("even", most)] * 10 + [("even", -most)] * 10
+    pairs = spark.createDataFrame(rows, "who string, amount long").repartition(7)
+    got = {r[0]: (r[1], r[2]) for r in sum_count_by_key(pairs, "who", "amount").collect()}
+    assert got == {"hot": (1400, 600), None: (5, 1), "big": (None, 10), "even": (0, 20)}
+    assert tuple(sum_count(pairs, "amount").first()) == (None, 631)
+    assert tuple(sum_count(pairs.where("who = 'hot'"), "amount").first()) == (1400, 600)
+    assert tuple(sum_count(pairs.where("who = 'none'"), "amount").first()) == (0, 0)
 
 
 def test_cogroup_keeps_nulls_and_empty_sides(spark):
