@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.actions import unique
+from shelfline.operators.actions import event_day, unique
 from shelfline.operators.joins import hot_keys, salted_join
 
 # Events of one name are sorted in chunks of this many offsets per partition, so
@@ -20,6 +20,23 @@ from shelfline.operators.joins import hot_keys, salted_join
 OFFSET_CHUNK = 1 << 20
 
 
+def retention(users: DataFrame, ev: DataFrame) -> DataFrame:
+    """Per month in which accounts were created and month since: accounts, and how many of them were active.
+
+    An account is active in a month (UTC) with an event under its name. Events are reduced to one row
+    per name and month before they meet the accounts, so repeats and busy names cost nothing there.
+    """
+    month = F.trunc(event_day(), "month")
+    active = ev.where("user_id IS NOT NULL AND produce_time IS NOT NULL").select("user_id", month.alias("month")).distinct()
+    created = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int"))
+    cohorts = users.select("username", F.trunc(created, "month").alias("cohort_month"))
+    after = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    seen = cohorts.join(active, F.col("username") == F.col("user_id")).where(F.col("month") >= F.col("cohort_month"))
+    grid = seen.groupBy("cohort_month", after.cast("int").alias("months_after")).agg(F.count(F.lit(1)).alias("active"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("accounts"))
+    return grid.join(sizes, "cohort_month").select("cohort_month", "months_after", "accounts", "active")
+
+
 def user_action_pairs(users: DataFrame, ev: DataFrame, hot_names: list | None = None, salts: int = 32) -> DataFrame:
     """Inner join accounts to events on username = user_id: every matching pair.
 

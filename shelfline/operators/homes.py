@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.merge import latest_per_key
@@ -43,3 +43,36 @@ def price_per_area(current: DataFrame) -> DataFrame:
         F.count(unit).alias("measured"),
         F.avg(unit).alias("avg_price_per_m2"),
     )
+
+
+def best_crawls(homes: DataFrame) -> DataFrame:
+    """One row per house and crawl time; of rows tied on both, the one the current table prefers."""
+    rest = [c for c in homes.columns if c not in ("house_id", "crawled_at")]
+    best = homes.groupBy("house_id", "crawled_at").agg(F.max(F.struct(*rest)).alias("best"))
+    return best.select(*[F.col(c) if c in ("house_id", "crawled_at") else F.col("best." + c).alias(c) for c in homes.columns])
+
+
+def price_periods(homes: DataFrame) -> DataFrame:
+    """The periods in which each house kept its price: runs of equal prices in the order of its crawls.
+
+    Each period keeps its crawls in ``seen``, from which :func:`merged_periods` can build it anew
+    when a crawl from the middle of it comes in late.
+    """
+    crawled = best_crawls(homes)
+    in_order = Window.partitionBy("house_id").orderBy("crawled_at")
+    before = F.lag(F.struct("total_price")).over(in_order)
+    starts = before.isNull() | ~before["total_price"].eqNullSafe(F.col("total_price"))
+    numbered = crawled.withColumn("starts", starts).withColumn("period", F.count_if("starts").over(in_order))
+    periods = numbered.groupBy("house_id", "period").agg(
+        F.min("crawled_at").alias("valid_from"),
+        F.first("total_price").alias("total_price"),
+        F.count(F.lit(1)).alias("crawls"),
+        F.collect_list(F.struct(*homes.columns)).alias("seen"),
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy("house_id").orderBy("valid_from"))
+    return periods.select("house_id", "valid_from", ends.alias("valid_to"), "total_price", "crawls", "seen")
+
+
+def merged_periods(periods: DataFrame) -> DataFrame:
+    """Periods of several batches of crawls as one history; order and repeats of batches don't matter."""
+    return price_periods(periods.select(F.inline("seen")))

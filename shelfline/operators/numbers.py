@@ -85,3 +85,25 @@ def sum_count_global(assessed: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
         F.coalesce(F.sum("numbers"), F.lit(0)).cast("bigint").alias("numbers"),
     )
+
+
+def assess_lines(lines: DataFrame, path: str = "file_path", line: str = "value") -> DataFrame:
+    """What :func:`assess_files` tells, from the lines of files of any size.
+
+    Lines were split at every line feed; a carriage return before it belongs to the line end.
+    Tokens are counted and added up per task before one row per task and file is exchanged. Of
+    several tokens that are no numbers, the first in code-point order is named.
+    """
+    text = F.regexp_replace(F.col(line), "\\r\\z", "")
+    tokens = F.when(text != "", java_split(text, " ")).otherwise(F.array().cast("array<string>"))
+    bad = F.filter("__t", lambda t: ~is_number(t))
+    total = F.aggregate(
+        "__t", F.lit(0.0), lambda acc, t: acc + F.when(is_number(t), java_trim(t).cast("double")).otherwise(F.lit(0.0))
+    )
+    per_line = lines.select(F.col(path).alias("file_path"), tokens.alias("__t")).where(F.size("__t") > 0)
+    return per_line.select("file_path", F.size("__t").alias("n"), total.alias("total"), bad.alias("bad")).groupBy("file_path").agg(
+        F.sum("n").alias("numbers"),
+        F.sum("total").alias("total"),
+        F.sum(F.size("bad")).alias("bad_tokens"),
+        F.min(F.array_min("bad")).alias("first_bad"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.operators import accounts as U
 from shelfline.operators import actions as A
 from shelfline.operators import messages as M
+from shelfline.operators import reading as R
 from shelfline.sources.tables import read_table
 
 
@@ -126,6 +127,21 @@ def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.sessions(_events(spark, data_dir))
 
 
+def also_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every resource, the ten others that most of its readers also read."""
+    return R.also_read(R.readers(_events(spark, data_dir)))
+
+
+def error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every failed action, how long it took until the same user succeeded."""
+    return R.error_recovery(_events(spark, data_dir))
+
+
+def account_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the accounts created in a month, how many are active in it and in each later one."""
+    return U.retention(_users(spark, data_dir), _events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DISTINCT_ACTION_MESSAGES_SQL = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM action_feed'
@@ -288,3 +304,36 @@ FROM (
   )
 ) GROUP BY user_id, session
 """
+
+ALSO_READ_SQL = f"""
+WITH readers AS (
+  SELECT DISTINCT user_id, resource_name FROM ({EVENTS_SQL})
+  WHERE event_name IN ('read', 'download') AND user_id IS NOT NULL AND resource_name IS NOT NULL
+), shared AS (
+  SELECT a.resource_name, b.resource_name AS other_name, count(*)::BIGINT AS shared_readers
+  FROM readers a JOIN readers b ON a.user_id = b.user_id AND a.resource_name <> b.resource_name GROUP BY 1, 2
+)
+SELECT resource_name, rank::INTEGER AS rank, other_name, shared_readers FROM (
+  SELECT *, row_number() OVER (PARTITION BY resource_name ORDER BY shared_readers DESC, other_name) AS rank FROM shared
+) WHERE rank <= 10
+"""
+
+ERROR_RECOVERY_SQL = f"""
+WITH events AS (SELECT * FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL AND produce_time IS NOT NULL)
+SELECT e."partition", e."offset", any_value(e.user_id) AS user_id, any_value(e.event_name) AS event_name,
+  any_value(e.resource_name) AS resource_name, any_value(e.produce_time) AS produce_time,
+  min(s.produce_time) - any_value(e.produce_time) AS recovery_ms
+FROM events e LEFT JOIN events s ON s.user_id = e.user_id AND s.event_name || '_error' = e.event_name
+  AND s.resource_name IS NOT DISTINCT FROM e.resource_name AND s.produce_time > e.produce_time
+WHERE e.event_name LIKE '%\\_error' ESCAPE '\\' GROUP BY e."partition", e."offset"
+"""
+
+ACCOUNT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT user_id AS name, date_trunc('month', DATE '1970-01-01' + CAST(floor(produce_time / 86400000) AS INTEGER))::DATE AS month
+  FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL AND produce_time IS NOT NULL
+), accounts AS (SELECT username, date_trunc('month', created_at)::DATE AS cohort_month FROM site_users)
+SELECT cohort_month, datediff('month', cohort_month, month)::INTEGER AS months_after,
+  (SELECT count(*) FROM accounts b WHERE b.cohort_month = a.cohort_month)::BIGINT AS accounts, count(*)::BIGINT AS active
+FROM accounts a JOIN active ON username = name AND month >= cohort_month GROUP BY cohort_month, month
+"""

@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import java_trim
+from shelfline.operators import listings as L
 from shelfline.operators import messages as M
 from shelfline.operators.listing_messages import (
     MESSAGE_FIELDS,
@@ -14,7 +16,9 @@ from shelfline.operators.listing_messages import (
     message_reject_counts,
     parse_listing_messages,
 )
+from shelfline.plans.listings import clean_listings
 from shelfline.plans.sqlbits import jsplit, jtrim, only
+from shelfline.plans.text import export_listings
 from shelfline.sources.tables import read_table
 from shelfline.workspace import run_folder
 
@@ -84,6 +88,34 @@ def feed_union_all(spark: SparkSession, data_dir: str, listing_path: str | None
     return listing
 
 
+def book_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One catalogue of books from crawled pages, the listing topic and exported files, written as a table.
+
+    A book is a title and a name, stripped of white space; null titles are equal. Each source's rows
+    are counted, and categories and years are collected over all of them. Sets and counts are built per
+    task first, so a book that fills most of a source is one row per task when it is exchanged.
+    """
+    sources = {
+        "crawls": clean_listings(spark, data_dir),
+        "messages": listing_messages_clean(spark, data_dir),
+        "lines": export_listings(spark, data_dir).where("reject_reason IS NULL").select(
+            *[F.col("clean_" + a).alias(a) for a in L.CLEAN_ATTRIBUTES]
+        ),
+    }
+    rows = [
+        df.select(java_trim(F.col("title")).alias("title"), java_trim(F.col("name")).alias("name"), "type", "year", F.lit(source).alias("source"))
+        for source, df in sources.items()
+    ]
+    books = rows[0].union(rows[1]).union(rows[2]).groupBy("title", "name").agg(
+        F.sort_array(F.collect_set("type")).alias("types"),
+        F.sort_array(F.collect_set("year")).alias("years"),
+        *[F.count_if(F.col("source") == source).alias(source) for source in sources],
+    )
+    out_path = out_path or run_folder(spark, "book-catalog")
+    books.write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DISTINCT_BOOK_MESSAGES_SQL = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM book_feed'

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import homes as H
 from shelfline.plans.listings import crawl_batches
-from shelfline.sinks.tables import read_version, upsert
+from shelfline.sinks.buckets import read_buckets, upsert_buckets
 from shelfline.sources.tables import read_table
 from shelfline.workspace import run_folder
 
+#: Parts of the tables that crawls update.
+BUCKETS = 8
+
 HOME_COLUMNS = [
     "house_id", "title", "district", "community", "layout", "area", "total_price",
     "unit_price", "floor_info", "built", "followers", "crawled_at",
@@ -20,10 +23,18 @@ def listing_current(spark: SparkSession, data_dir: str, table: str | None = None
     """Keep a current housing table: upsert the crawls batch by batch keyed by
     house_id and return the final version."""
     table = table or run_folder(spark, "current-homes")
-    version = 0
     for batch in crawl_batches(read_table(spark, data_dir, "home_listings")):
-        version = upsert(spark, table, version, batch, "house_id", ["crawled_at"])
-    return read_version(spark, table, version)
+        upsert_buckets(spark, table, batch, "house_id", H.current_homes, BUCKETS)
+    return read_buckets(spark, table)
+
+
+def price_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Keep a table of the periods in which each house had one price: every batch of crawls
+    updates the houses it names. Returns the final history."""
+    table = table or run_folder(spark, "home-prices")
+    for batch in crawl_batches(read_table(spark, data_dir, "home_listings")):
+        upsert_buckets(spark, table, H.price_periods(batch), "house_id", H.merged_periods, BUCKETS)
+    return read_buckets(spark, table).drop("seen")
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +60,24 @@ SELECT {", ".join(HOME_COLUMNS)} FROM (
 ) WHERE rn = 1
 """
 
+PRICE_HISTORY_SQL = f"""
+WITH crawls AS (
+  SELECT house_id, crawled_at, total_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY house_id, crawled_at ORDER BY {_ORDER}) AS rn FROM home_listings
+  ) WHERE rn = 1
+), marked AS (
+  SELECT *, row_number() OVER w = 1 OR total_price IS DISTINCT FROM lag(total_price) OVER w AS starts
+  FROM crawls WINDOW w AS (PARTITION BY house_id ORDER BY crawled_at)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY house_id ORDER BY crawled_at) AS period FROM marked
+), periods AS (
+  SELECT house_id, min(crawled_at) AS valid_from, any_value(total_price) AS total_price, count(*)::BIGINT AS crawls
+  FROM numbered GROUP BY house_id, period
+)
+SELECT house_id, valid_from, lead(valid_from) OVER (PARTITION BY house_id ORDER BY valid_from) AS valid_to, total_price, crawls
+FROM periods
+"""
+
 DISTRICT_SUMMARY_SQL = f"""
 SELECT district, count(*)::BIGINT AS listings, count(total_price)::BIGINT AS priced,
   avg(total_price) AS avg_total_price, max(total_price) AS max_total_price

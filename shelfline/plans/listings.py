@@ -16,7 +16,7 @@ from shelfline.operators import listings as L
 from shelfline.operators.merge import latest_per_key
 from shelfline.plans.sqlbits import digits, jsplit, jtrim, only
 from shelfline.sinks.files import write_json_lines, write_text_lines
-from shelfline.sinks.tables import read_version, upsert
+from shelfline.sinks.buckets import read_buckets, upsert_buckets
 from shelfline.sources.files import LISTING_CSV_FIELDS, read_header_csv, read_headerless_csv, read_json_lines
 from shelfline.sources.tables import read_table
 from shelfline.workspace import run_folder
@@ -154,6 +154,10 @@ def current_listings(clean: DataFrame) -> DataFrame:
     return latest_per_key(clean, "listing_id", CURRENT_ORDER)
 
 
+#: Parts of the current table; a batch of crawls rewrites only those it touches.
+BUCKETS = 8
+
+
 def crawl_batches(clean: DataFrame) -> list[DataFrame]:
     """The crawls as two batches, before and from the middle of their time range."""
     t = F.unix_micros("crawled_at")
@@ -168,10 +172,9 @@ def upsert_current(spark: SparkSession, data_dir: str, table: str | None = None)
     """Keep a current listings table: upsert the clean crawls batch by batch, keyed by
     listing_id, and return the final version (equal to one merge of all crawls)."""
     table = table or run_folder(spark, "current-listings")
-    version = 0
     for batch in crawl_batches(clean_listings(spark, data_dir)):
-        version = upsert(spark, table, version, batch, "listing_id", CURRENT_ORDER)
-    return read_version(spark, table, version)
+        upsert_buckets(spark, table, batch, "listing_id", lambda rows: latest_per_key(rows, "listing_id", CURRENT_ORDER), BUCKETS)
+    return read_buckets(spark, table)
 
 
 def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:

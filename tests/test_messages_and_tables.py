@@ -6,7 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shelfline.operators import messages as M
-from shelfline.sinks.tables import read_version, upsert
+from shelfline.operators.merge import latest_per_key
+from shelfline.sinks.buckets import read_buckets, upsert_buckets
+from shelfline.sinks.manifest import commit, latest
 
 T0 = dt.datetime(2026, 3, 1)
 SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -58,16 +60,36 @@ def test_distinct_messages_keeps_one_copy(spark):
 def test_upsert_is_idempotent_and_order_free(spark, scratch):
     a = spark.createDataFrame([(1, T0, "old"), (2, T0, "x")], "id long, ts timestamp, v string")
     b = spark.createDataFrame([(1, T0 + dt.timedelta(days=1), "new"), (3, T0, "y")], "id long, ts timestamp, v string")
-    v = upsert(spark, scratch + "/t1", 0, a, "id", ["ts"])
-    v = upsert(spark, scratch + "/t1", v, b, "id", ["ts"])
-    once = bag(read_version(spark, scratch + "/t1", v))
-    v2 = upsert(spark, scratch + "/t1", v, b, "id", ["ts"])
-    assert bag(read_version(spark, scratch + "/t1", v2)) == once
-    w = upsert(spark, scratch + "/t2", 0, b, "id", ["ts"])
-    w = upsert(spark, scratch + "/t2", w, a, "id", ["ts"])
-    assert bag(read_version(spark, scratch + "/t2", w)) == once
-    assert {r["id"]: r["v"] for r in read_version(spark, scratch + "/t2", w).collect()} == {1: "new", 2: "x", 3: "y"}
-    assert read_version(spark, scratch + "/t2", w).where(F.col("id") == 1).count() == 1
+
+    def upsert(table, *batches):
+        for batch in batches:
+            upsert_buckets(spark, scratch + table, batch, "id", lambda rows: latest_per_key(rows, "id", ["ts"]), 4)
+        return bag(read_buckets(spark, scratch + table))
+
+    once = upsert("/t1", a, b)
+    assert upsert("/t1", b) == once == upsert("/t2", b, a)
+    assert {r["id"]: r["v"] for r in read_buckets(spark, scratch + "/t2").collect()} == {1: "new", 2: "x", 3: "y"}
+    assert read_buckets(spark, scratch + "/t2").where(F.col("id") == 1).count() == 1
+
+
+def test_upsert_of_one_row_rewrites_one_bucket(spark, scratch):
+    import pytest
+
+    merge = lambda rows: latest_per_key(rows, "id", ["ts"])
+    rows = spark.range(200).select("id", F.lit(T0).alias("ts"), F.lit("a").alias("v"))
+    assert upsert_buckets(spark, scratch, rows, "id", merge, 16) == list(range(16))
+    _, before = latest(spark, scratch)
+    earlier_reader = read_buckets(spark, scratch)
+    one = spark.createDataFrame([(7, T0 + dt.timedelta(days=1), "b")], "id long, ts timestamp, v string")
+    (touched,) = upsert_buckets(spark, scratch, one, "id", merge, 99)
+    version, after = latest(spark, scratch)
+    assert {b for b in after["folders"] if after["folders"][b] != before["folders"][b]} == {str(touched)}
+    assert bag(read_buckets(spark, scratch).where("v = 'b'")) == bag(one) and read_buckets(spark, scratch).count() == 200
+    assert earlier_reader.where("v = 'a'").count() == 200
+    assert upsert_buckets(spark, scratch, one.where("false"), "id", merge) == []
+    # A second writer that started from the same version loses.
+    with pytest.raises(RuntimeError):
+        commit(spark, scratch, version, {})
 
 
 def test_republished_events_keep_json_types(spark):

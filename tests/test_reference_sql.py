@@ -78,6 +78,10 @@ JOBS = [
     (PS.action_publish_json, PA.PUBLISHED_ACTIONS_SQL),
     (PS.home_jdbc_read, PH.HOME_LISTINGS_SQL),
     (PS.user_jdbc_append, PF.USERS_APPENDED_TWICE_SQL),
+    (PH.price_history, PH.PRICE_HISTORY_SQL),
+    (PA.also_read, PA.ALSO_READ_SQL),
+    (PA.error_recovery, PA.ERROR_RECOVERY_SQL),
+    (PA.account_retention, PA.ACCOUNT_RETENTION_SQL),
 ]
 
 
