@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.connected import components, local_groups
+from shelfline.llm.spans import bind
 from shelfline.llm.words import staged
 from shelfline.sources.tables import read_table
 
@@ -114,10 +115,15 @@ def vector_links(
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component_id`` for every row of ``embeddings``."""
     v = F.col(vector).cast("array<double>")
-    # Null and not-a-number components make the sum of squares null or not-a-number.
-    squares = F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x)
-    usable = (squares > 0) & (squares < float("inf"))
-    rows = embeddings.select(F.col(key).cast("long").alias("id"), F.when(usable, v).alias("vector"), squares.alias("squares"))
+    # Divided by its largest component, a vector of any finite size has a finite sum of squares;
+    # null components make that sum null, and those that are not finite leave no vector at all.
+    scaled = bind(
+        F.array_max(F.transform(v, F.abs)),
+        lambda most: F.when((most > 0) & (most < float("inf")), F.transform(v, lambda x: x / most)),
+    )
+    rows = embeddings.select(F.col(key).cast("long").alias("id"), scaled.alias("vector"))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    rows = rows.withColumn("squares", squares).withColumn("vector", F.when(F.col("squares").isNotNull(), F.col("vector")))
     distinct = (
         rows.where("vector IS NOT NULL")
         .groupBy("vector")

@@ -86,6 +86,13 @@ def test_vector_links_match_brute_force(spark):
     assert found[900].component_id == found[5].component_id
 
 
+def test_vectors_of_extreme_size_link_by_direction(spark):
+    rows = [(1, [1e200, 1.0]), (2, [1e200, 2.0]), (3, [1e-200, 0.0]), (4, [0.0, 1e-320]), (5, [1e200, float("inf")]), (6, [0.0, 3e300])]
+    found = near_vectors.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.id: (r.n_links, r.component_id) for r in found.collect()} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (0, 5), 6: (1, 4)}
+    assert near_vectors.vector_links(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = spark.createDataFrame([("=a", 100), ("=b", 10), ("=c", 100), ("~", 0)], "key string, source_size long")
     targets = {r.key: r.target for r in mixing.water_fill(sizes, (1, 2, 3), 3.0).collect()}
