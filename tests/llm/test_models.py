@@ -1,7 +1,9 @@
 """Learned operators: language model, toxicity, quality rules, pieces."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -37,6 +39,51 @@ def test_longer_histories_count_and_probabilities_still_add_up(spark):
     assert p["a b c"] > p["x b c"] and p["x b d"] > p["a b d"]
 
 
+def plain_katz(training, texts):
+    """Base and model score of each text by recursion over plain dictionaries, three tokens at a time."""
+    split = lambda text: [*(text or "").lower().split(), "<end>"]
+    padded = lambda text: ["<start>", "<start>", *split(text)]
+    single = Counter(w for t in training for w in split(t))
+    total = sum(single.values())
+    unknown = min(0.5, max(sum(n == 1 for n in single.values()), 1) / total)
+    grams = {k: Counter(tuple(p[i - k : i + 1]) for p in map(padded, training) for i in range(2, len(p))) for k in (1, 2)}
+    discount = {k: dict(enumerate(language_model.good_turing(Counter(g.values())), 1)) for k, g in grams.items()}
+
+    def after(history):
+        return {g[-1]: n for g, n in grams[len(history)].items() if g[:-1] == history}
+
+    def probability(word, history):
+        if not history:
+            return single[word] / total * (1 - unknown) if word in single else unknown
+        seen = after(history)
+        if not seen:
+            return probability(word, history[1:])
+        mass = {w: n * discount[len(history)].get(n, 1.0) / (sum(seen.values()) + 1) for w, n in seen.items()}
+        if word in mass:
+            return mass[word]
+        left = max(1 - sum(probability(w, history[1:]) for w in seen), 1 / (total + 1))
+        return (1 - sum(mass.values())) / left * probability(word, history[1:])
+
+    out = []
+    for text in texts:
+        p = padded(text)
+        base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (len(single) + 1))) for w in split(text))
+        out.append((base, sum(math.log10(probability(p[i], tuple(p[i - 2 : i]))) for i in range(2, len(p)))))
+    return out
+
+
+def test_scores_match_a_plain_backoff_model(spark):
+    rng = random.Random(6)
+    texts = [None, "", "A new b"] + [" ".join(rng.choices("abcdefg", [9, 6, 4, 3, 2, 1, 1], k=rng.randint(1, 25))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = language_model.neighbours(docs, "text", "doc_id", F.col("doc_id") >= 20)
+    model = language_model.Model(grams.where("training").drop("id", "training"))
+    found = {r.id: (r.base_score, r.score) for r in model.score(grams.drop("training")).collect()}
+    expected = plain_katz(texts[20:], texts)
+    assert len(found) == len(texts)
+    assert all(found[i] == pytest.approx(e) for i, e in enumerate(expected))
+
+
 def test_language_model_on_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "A b\tB"), (4, "a b b")], "doc_id int, text string")
     pairs = language_model.neighbours(docs, "text", "doc_id", F.col("doc_id") == 4)
