@@ -4,6 +4,10 @@
 Every stage reads all that the one before it kept, as a table written in the shared
 folder, so a failed run repeats one stage at most. All stages but the last return the
 columns of ``documents``.
+
+Defined cases: null, empty and very short texts are rejected by the first stage; of equal and near
+texts the smallest id stays, with all rows that repeat it; without labels only the fixed rules
+reject; an empty table gives an empty result.
 """
 
 from __future__ import annotations
