@@ -35,7 +35,7 @@ from shelfline.sources.tables import read_table
 MARKER = "▁"
 _PART = re.compile(" *[^ ]+| +$")
 #: Texts are encoded in groups of about this many characters, which bounds a task's memory.
-GROUP_CHARS = 250_000
+GROUP_CHARS = 60_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -234,6 +234,20 @@ class Decoder:
         return gather(self.data, self.starts, self.lengths, ids).tobytes()[1:].decode("utf-8", "replace")
 
 
+def coded_groups(encoder: Encoder, decoder: Decoder, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Pieces and decoded texts, a group at a time, so that a batch's results are never held together."""
+    for batch in batches:
+        for group in _groups(batch):
+            ids, number = encoder.encode([t or "" for t in group.to_pylist()])
+            bounds = np.concatenate(([0], np.cumsum(number)))
+            pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids), mask=group.is_null())
+            texts = [
+                decoder.text(ids[a:b]) if present else None
+                for a, b, present in zip(bounds, bounds[1:], group.is_valid().to_pylist(), strict=False)
+            ]
+            yield pa.StructArray.from_arrays([pieces, pa.array(texts, pa.string())], ["pieces", "decoded"])
+
+
 def coded(text: Column | str, vocabulary: Vocabulary) -> Column:
     """``pieces`` (the ids of a text's pieces) and ``decoded`` (the text that these ids spell).
 
@@ -243,18 +257,7 @@ def coded(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("struct<pieces:array<int>,decoded:string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            out = [pa.array([], pa.struct({"pieces": pa.list_(pa.int32()), "decoded": pa.string()}))]
-            for group in _groups(batch):
-                ids, number = encoder.encode([t or "" for t in group.to_pylist()])
-                bounds = np.concatenate(([0], np.cumsum(number)))
-                pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids), mask=group.is_null())
-                texts = [
-                    decoder.text(ids[a:b]) if present else None
-                    for a, b, present in zip(bounds, bounds[1:], group.is_valid().to_pylist(), strict=False)
-                ]
-                out.append(pa.StructArray.from_arrays([pieces, pa.array(texts, pa.string())], ["pieces", "decoded"]))
-            yield pa.concat_arrays(out)
+        yield from coded_groups(encoder, decoder, batches)
 
     return both(text)
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +185,12 @@ def test_decoding_restores_every_text(spark):
     rows = pieces.encoded(docs).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == texts
     assert rows[0].pieces is None and rows[1].pieces == []
+
+
+def test_results_of_long_batches_leave_in_small_groups(spark, vocabulary):
+    texts = [None, "", *[f"{i} words of a text " * 200 for i in range(100)]]
+    groups = pieces.coded_groups(pieces.Encoder(vocabulary), pieces.Decoder(vocabulary), iter([pa.array(texts)]))
+    sizes = [len(g) for g in groups]
+    assert sum(sizes) == len(texts) and max(sizes) < 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    assert {r.doc_id: r.decoded for r in pieces.encoded(docs).collect()} == dict(enumerate(texts))
