@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.llm import language_model, pieces, quality, toxicity
+from shelfline.llm import language_model, pieces, quality, toxicity, words
 
 
 def test_probabilities_add_up_after_every_history(spark):
@@ -85,6 +85,28 @@ def test_scores_match_a_plain_backoff_model(spark):
     assert all(found[i] == pytest.approx(e) for i, e in enumerate(expected))
 
 
+@pytest.mark.parametrize("part_tokens", [1_000_000, 40])
+def test_texts_in_many_groups_score_like_a_plain_backoff_model(spark, monkeypatch, part_tokens):
+    # With small parts, followers of common words are counted in several of them.
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens)
+    rng = random.Random(8)
+    texts = [None, "", " \tÀ a\n", "new A"] + [" ".join(rng.choices("abcdefgé", [9, 6, 4, 3, 2, 1, 1, 1], k=rng.randint(1, 25))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+    found = {r.id: r for r in language_model.text_scores(docs, "text", "doc_id", F.col("doc_id") >= 20).collect()}
+    expected = plain_katz(texts[20:], texts)
+    assert len(found) == len(texts)
+    assert all((found[i].base_score, found[i].score) == pytest.approx(e) for i, e in enumerate(expected))
+
+
+def test_language_model_stores_less_than_its_tokens_take_as_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(words, "run_folder", lambda _, name: f"{tmp_path}/{name}-{len(os.listdir(tmp_path))}")
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 20000}" for _ in range(1000)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(2)
+    assert language_model.text_scores(docs, "text", "doc_id", F.col("doc_id") >= 30).count() == 300
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 8 * 300_000
+
+
 def test_language_model_on_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "A b\tB"), (4, "a b b")], "doc_id int, text string")
     pairs = language_model.neighbours(docs, "text", "doc_id", F.col("doc_id") == 4)
