book_catalog: parse every listing once

Symptom: building the catalogue took far more CPU time than reading and cleaning its three sources needs.
Evidence: the plan moved the test for valid listings below the JSON and CSV parsing, where every column it names parsed the record again; exported lines took 45 s of CPU time with that test and 3 s without it.
Fix: valid listings are chosen after parsing, by an explode that gives one row or none, which Spark does not move; all jobs over clean listings share it.
Effect: at 1 GB of input CPU 904 -> 327 s, shuffle 0.36 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 43 -> 9 s, peak JVM execution memory of a task 38 -> 75 MB; at 6 GB of input CPU 4302 -> 886 s, shuffle 2.05 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 158 -> 20 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 852 -> 317 s, shuffle 0.36 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 40 -> 8 s, peak JVM execution memory of a task 38 -> 75 MB.

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import java_split, java_trim, only_char, part_from_end
+from shelfline.operators.parsed import keep
 
 CLEAN_ATTRIBUTES = ["name", "date", "year", "price", "type", "people", "ebook", "star", "title"]
 RAW_FIELDS = ["type", "info", "title", "star", "people"]
@@ -107,7 +108,7 @@ def reject_reasons(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def clean_rows(assessed: DataFrame, keys: list[str]) -> DataFrame:
     """Valid records of :func:`assess`: ``keys`` and the nine clean attributes."""
-    return assessed.where(F.col("reject_reason").isNull()).select(
+    return keep(assessed, F.col("reject_reason").isNull()).select(
         *keys, *[F.col("clean_" + a).alias(a) for a in CLEAN_ATTRIBUTES]
     )
 

@@ -16,6 +16,7 @@ from shelfline.operators.listing_messages import (
     message_reject_counts,
     parse_listing_messages,
 )
+from shelfline.operators.parsed import keep
 from shelfline.plans.listings import clean_listings
 from shelfline.plans.sqlbits import jsplit, jtrim, only
 from shelfline.plans.text import export_listings
@@ -98,7 +99,7 @@ def book_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None
     sources = {
         "crawls": clean_listings(spark, data_dir),
         "messages": listing_messages_clean(spark, data_dir),
-        "lines": export_listings(spark, data_dir).where("reject_reason IS NULL").select(
+        "lines": keep(export_listings(spark, data_dir), F.col("reject_reason").isNull()).select(
             *[F.col("clean_" + a).alias(a) for a in L.CLEAN_ATTRIBUTES]
         ),
     }

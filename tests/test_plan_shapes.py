@@ -5,7 +5,11 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from shelfline.operators.parsed import keep
 from shelfline.plans import actions as PA
+from shelfline.plans import feeds as PF
 from shelfline.plans import listings as PL
 from shelfline.plans import text as PT
 from shelfline.sinks.files import write_csv
@@ -44,6 +48,22 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in p
 
 
+def test_clean_listings_are_parsed_once(spark, sf001):
+    lines = keep(PT.export_listings(spark, sf001), F.col("reject_reason").isNull())
+    for df, parser in [(PL.clean_listings(spark, sf001), "split"), (PF.listing_messages_clean(spark, sf001), "from_json"), (lines, "regexp_extract_all")]:
+        p = plan(df)
+        assert parser in p
+        assert not re.search(r"^Condition\b.*" + parser, p, flags=re.M), parser
+
+
+def test_keep_takes_rows_as_a_filter_does(spark):
+    rows = spark.createDataFrame([(1, True), (1, True), (2, None), (3, False), (None, True)], "a int, b boolean")
+    kept = keep(rows, F.col("b"))
+    assert kept.columns == rows.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.where("b").collect()))
+    assert kept.count() == 3
+
+
 def test_cogroup_is_one_shuffle(spark):
     left = spark.createDataFrame([("a", 1)], "k string, v int")
     right = spark.createDataFrame([("a", "x")], "k string, w string")
