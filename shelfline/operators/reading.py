action_error_recovery: exchange events once for all steps within a day

Symptom: the query shuffled about 2.6 times as much as it reads.
Evidence: all events were exchanged by message to drop repeats, again by user, action, resource and day to find the next success, and a third time to sum up days.
Fix: events are dealt once by user, action family, resource and day, and both steps read that exchange; only errors carry their message, and their repeats are dropped after the join.
Effect: at 1 GB of input CPU 444 -> 408 s, shuffle 1.13 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 185 -> 235 MB; at 6 GB of input CPU 1813 -> 1722 s, shuffle 7.25 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 423 -> 416 s, shuffle 1.13 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 185 -> 235 MB.

@@ -46,22 +46,29 @@ def error_recovery(ev: DataFrame, slot_ms: int = DAY_MS) -> DataFrame:
     The events of a user, action and resource are read once in order of time, last first, and carry
     along the earliest success so far. They are dealt by ``slot_ms`` of time as well, so a very active
     user is spread over many tasks; what follows in later slots comes from one row per slot.
+
+    An action and its errors share a task from the start, so events are exchanged once for all steps
+    within a slot. Only errors name their message: repeats of a success change nothing, and repeats of
+    an error are dropped at the end.
     """
     columns = ["user_id", "event_name", "resource_name", "produce_time"]
-    timed = unique(ev, *columns).where("user_id IS NOT NULL AND produce_time IS NOT NULL AND event_name IS NOT NULL")
-    failed = F.col("event_name").endswith("_error")
+    timed = ev.where("user_id IS NOT NULL AND produce_time IS NOT NULL AND event_name IS NOT NULL")
+    message = F.when(F.col("event_name").endswith("_error"), F.struct("topic", "partition", "offset"))
+    dealt = timed.select(
+        "user_id", "event_name", "produce_time", message.alias("message"), F.struct("resource_name").alias("resource"),
+        F.regexp_replace("event_name", "(_error)+\\z", "").alias("family"), F.floor(F.col("produce_time") / slot_ms).alias("slot"),
+    ).repartition("user_id", "family", "resource", "slot")
     # Every event may be what an error waits for; an error also asks.
     waited = F.struct(F.col("event_name").alias("action"), F.lit(False).alias("asks"))
     asking = F.struct(F.regexp_replace("event_name", "_error\\z", "").alias("action"), F.lit(True).alias("asks"))
-    roles = F.when(failed, F.array(asking, waited)).otherwise(F.array(waited))
-    rows = timed.select(*timed.columns, F.explode(roles).alias("role")).select(
-        *timed.columns, "role.*", F.struct("resource_name").alias("resource"), F.floor(F.col("produce_time") / slot_ms).alias("slot")
-    )
+    roles = F.when(F.col("message").isNotNull(), F.array(asking, waited)).otherwise(F.array(waited))
+    rows = dealt.select("*", F.explode(roles).alias("role")).select(*dealt.columns, "role.*")
     key = ["user_id", "action", "resource"]
     success = F.min(F.when(~F.col("asks"), F.col("produce_time")))
-    slots = rows.groupBy(*key, "slot").agg(success.alias("first"), F.max("asks").alias("asked"))
+    slots = rows.groupBy(*key, "family", "slot").agg(success.alias("first"), F.max("asks").alias("asked"))
     after = Window.partitionBy(*key).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
     later = slots.withColumn("later", F.min("first").over(after)).where("asked AND later IS NOT NULL").select(*key, "slot", "later")
-    within = Window.partitionBy(*key, "slot").orderBy(F.desc("produce_time")).rangeBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("next", success.over(within)).where("asks").join(later, [*key, "slot"], "left")
+    within = Window.partitionBy(*key, "family", "slot").orderBy(F.desc("produce_time")).rangeBetween(Window.unboundedPreceding, -1)
+    asked = rows.withColumn("next", success.over(within)).where("asks").join(later, [*key, "slot"], "left").select("*", "message.*", "resource.*")
+    found = unique(asked, *key, "family", "slot", *columns, "next", "later")
     return found.select("partition", "offset", *columns, (F.coalesce("next", "later") - F.col("produce_time")).alias("recovery_ms"))

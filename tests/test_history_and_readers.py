@@ -85,6 +85,7 @@ def test_recovery_takes_the_next_success_across_time_slots(spark):
             expected[(0, i, user, name, book, time, min(later) - time if later else None)] += 1
     ev = events(spark, rows)
     assert bag(reading.error_recovery(ev.union(ev), slot_ms=7)) == expected
+    assert bag(reading.error_recovery(ev.where("event_name IS NULL"))) == Counter()
 
 
 def test_retention_counts_each_account_of_a_name(spark):

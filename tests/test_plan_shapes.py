@@ -76,6 +76,15 @@ def test_keyed_aggregates_combine_map_side(spark, sf001):
     assert nodes(p, "HashAggregate") >= 2  # partial before the shuffle, final after
 
 
+def test_recovery_exchanges_events_once(spark, sf001):
+    df = PA.error_recovery(spark, sf001)
+    exchanges = re.findall(r"^Arguments: (hashpartitioning.*)", plan(df), flags=re.M)
+    assert not [e for e in exchanges if "offset" in e]  # none only to find repeated messages
+    assert len([e for e in exchanges if "family" in e]) == 2
+    df.collect()
+    assert df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange") == 1
+
+
 def test_hot_names_join_on_name_and_salt(spark, sf01):
     from shelfline.operators import accounts as U
     from shelfline.operators.actions import events
